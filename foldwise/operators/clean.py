@@ -140,9 +140,10 @@ def fit_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians (an even count averages the middle pair), all columns in one job."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact medians (an even count averages the middle pair), computed by distributed ranks."""
+    from foldwise.operators.quantiles import exact_column_quantiles
+
+    return {c: v[0] for c, v in exact_column_quantiles(df, columns, [0.5]).items()}
 
 
 def apply_fills(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
