@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import portable_hash
+from foldwise.session import ensure_checkpoint_dir
 
 FEATURES = "features"
 
@@ -193,8 +194,8 @@ class KernelLearner:
     """RBF-kernel classifier or regressor: standardize, map to Fourier features, fit a linear model.
 
     Classification uses an L2 logistic model (``C`` as inverse strength), which also
-    yields probabilities; regression uses a Huber-loss linear model, the closest MLlib
-    loss to the epsilon-insensitive one.
+    yields probabilities; regression fits a ridge model on the features (``loss="huber"``
+    gives the robust variant closest to the epsilon-insensitive loss).
     """
 
     gamma: float = 0.1
@@ -202,6 +203,7 @@ class KernelLearner:
     dim: int = 200
     seed: int = 71
     task: str = "classification"
+    loss: str = "squaredError"
 
     def fit(self, df: DataFrame) -> KernelModel:
         scaler = StandardScaler(inputCol=FEATURES, outputCol="__scaled", withMean=True, withStd=True).fit(df)
@@ -213,8 +215,8 @@ class KernelLearner:
             est = LogisticRegression(featuresCol="__rff", labelCol="label", regParam=1.0 / (self.C * max(n, 1)),
                                      standardization=False, maxIter=200)
         else:
-            est = LinearRegression(featuresCol="__rff", labelCol="label", loss="huber", regParam=1.0 / (self.C * max(n, 1)),
-                                   standardization=False, maxIter=200)
+            est = LinearRegression(featuresCol="__rff", labelCol="label", loss=self.loss,
+                                   regParam=1.0 / (self.C * max(n, 1)), standardization=False, maxIter=200)
         model = est.fit(z)
         z.unpersist()
         return KernelModel(scaler, fourier, model)
@@ -315,7 +317,8 @@ class AdaBoostClassifier:
     """SAMME boosting (Zhu et al., 2009) of shallow trees for two classes.
 
     Each round fits a tree with the current row weights, measures its weighted error in
-    one aggregate, and reweights misclassified rows by ``exp(alpha)`` in a projection.
+    one aggregate, and reweights misclassified rows by ``exp(alpha)`` in a projection
+    that is checkpointed, so the plan does not grow with the number of rounds.
     """
 
     n_estimators: int = 20
@@ -324,6 +327,7 @@ class AdaBoostClassifier:
     seed: int = 71
 
     def fit(self, df: DataFrame) -> AdaBoostClassifierModel:
+        ensure_checkpoint_dir(df.sparkSession)
         n = df.count()
         cur = df.withColumn("__w", F.lit(1.0 / max(n, 1))).persist(StorageLevel.MEMORY_AND_DISK)
         members = []
@@ -344,8 +348,7 @@ class AdaBoostClassifier:
             alpha = self.learning_rate * math.log((1 - err) / err)
             members.append((alpha, tree))
             nxt = scored.select(*[c for c in cur.columns if c != "__w"],
-                                (F.col("__w") * F.exp(F.lit(alpha) * miss)).alias("__w")).persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
+                                (F.col("__w") * F.exp(F.lit(alpha) * miss)).alias("__w")).checkpoint()
             cur.unpersist()
             cur = nxt
         cur.unpersist()
@@ -380,7 +383,11 @@ class AdaBoostRegressorModel:
 
 @dataclass
 class AdaBoostRegressor:
-    """AdaBoost.R2 (Drucker, 1997) with linear loss; predictions are the weighted median."""
+    """AdaBoost.R2 (Drucker, 1997) with linear loss; predictions are the weighted median.
+
+    Row weights are rewritten every round; each round's frame is checkpointed to the
+    shared folder so the plan does not grow with the number of rounds.
+    """
 
     n_estimators: int = 20
     learning_rate: float = 1.0
@@ -388,6 +395,7 @@ class AdaBoostRegressor:
     seed: int = 71
 
     def fit(self, df: DataFrame) -> AdaBoostRegressorModel:
+        ensure_checkpoint_dir(df.sparkSession)
         n = df.count()
         cur = df.withColumn("__w", F.lit(1.0 / max(n, 1))).persist(StorageLevel.MEMORY_AND_DISK)
         members = []
@@ -410,8 +418,7 @@ class AdaBoostRegressor:
             members.append((self.learning_rate * math.log(1 / beta), tree))
             nxt = scored.select(*[c for c in cur.columns if c != "__w"],
                                 (F.col("__w") * F.pow(F.lit(beta), F.lit(self.learning_rate) * (F.lit(1.0) - loss))).alias("__w")
-                                ).persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
+                                ).checkpoint()
             cur.unpersist()
             cur = nxt
         cur.unpersist()
