@@ -46,12 +46,22 @@ def encode_runs(df: DataFrame, arr: Column, height: Column, width: Column, out:
     return staged.withColumn(out, text).drop("__cm")
 
 
+def rle_tokens(text: Column) -> Column:
+    """Tokens of run-length text: outer spaces trimmed, split on runs of spaces."""
+    return F.filter(F.split(F.trim(text), " +"), lambda t: t != "")
+
+
 def rle_pairs(text: Column) -> Column:
-    """``array<struct<start, length>>`` from run-length text (outer spaces trimmed, runs of spaces split)."""
-    tokens = F.filter(F.split(F.trim(text), " +"), lambda t: t != "")
-    n = F.floor(F.size(tokens) / 2).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
-        tokens[2 * i].cast("bigint").alias("start"), tokens[2 * i + 1].cast("bigint").alias("length")))
+    """``array<struct<start, length>>`` from run-length text; a dangling last number is dropped.
+
+    Starts and lengths are the even and odd tokens, paired with ``zip_with``, so each
+    token is read once (no per-element indexing into a derived array).
+    """
+    tokens = rle_tokens(text)
+    starts = F.filter(tokens, lambda t, i: i % 2 == 0)
+    lengths = F.filter(tokens, lambda t, i: i % 2 == 1)
+    pairs = F.zip_with(starts, lengths, lambda a, b: F.struct(a.cast("bigint").alias("start"), b.cast("bigint").alias("length")))
+    return F.filter(pairs, lambda r: r["length"].isNotNull())
 
 
 def decode_runs(df: DataFrame, text: Column, height: Column, width: Column, out: str) -> DataFrame:
@@ -61,9 +71,13 @@ def decode_runs(df: DataFrame, text: Column, height: Column, width: Column, out:
     staged = df.withColumn("__pos", positions).withColumn(
         "__lookup", F.map_from_arrays(F.col("__pos"), F.array_repeat(F.lit(1), F.size(F.col("__pos")))))
     n = height * width
+    lookup = F.col("__lookup")
     mask = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.coalesce(
-        F.element_at(F.col("__lookup"), ((k % width) * height + F.floor(k / width) + 1).cast("bigint")), F.lit(0)).cast("tinyint"))
-    return staged.withColumn(out, mask).drop("__pos", "__lookup")
+        F.element_at(lookup, ((k % width) * height + F.floor(k / width) + 1).cast("bigint")), F.lit(0)).cast("tinyint"))
+    # The map is referenced twice, so the optimizer keeps it as one column instead of
+    # rebuilding it inside the per-pixel lambda.
+    guarded = F.when(F.size(lookup) >= 0, mask)
+    return staged.withColumn(out, guarded).drop("__pos", "__lookup")
 
 
 def threshold(arr: Column, t: float | Column) -> Column:
