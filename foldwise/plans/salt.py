@@ -200,3 +200,33 @@ def ordered_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
                         F.row_number().over(Window.orderBy(num.asc_nulls_last(), F.col("id"))).alias("rank"), "id")
     return by_text.where(F.col("rank") <= n).unionByName(by_num.where(F.col("rank") <= n)).select(
         "ordering", F.col("rank").cast("int"), "id")
+
+
+def augment_random(spark: SparkSession, root: str, copies: int = 2, seed: int = 71) -> DataFrame:
+    """Two seeded random flips, rotations, zooms and shifts of every training image, mask and logits alike."""
+    from foldwise.operators.images import augment_random as augment
+
+    df = training_images(spark, root).select("id", "height", "width", "pixels", "mask", "logits")
+    return augment(df, ["pixels", "mask", "logits"], copies, seed)
+
+
+def score_images_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per-pixel salt probability of every image from a logistic pixel model fitted on training pixels.
+
+    The model (one weight on the gray level and a bias) is fitted with MLlib on the
+    training images' exploded pixels; scoring then loads it once per worker and runs
+    Arrow batches through it.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    from foldwise.operators import images as I
+    from foldwise.operators import learners as L
+
+    px = M.pixel_rows(training_images(spark, root), "id", ["pixels", "mask"]).select(
+        (F.col("pixels").cast("double") / 255.0).alias("x"), F.col("mask").cast("double").alias("label"))
+    fit = LogisticRegression(labelCol="label", maxIter=50).fit(L.assemble(px, ["x"], ["label"]))
+    weight, bias = float(fit.coefficients[0]), float(fit.intercept)
+    images = _images(spark, root)
+    length = images.select(F.max(F.size("pixels"))).first()[0] or 0
+    scored = I.score_batches(images.where(F.size("pixels") == length), I.logistic_pixel_model(weight, bias), "pixels", length)
+    return scored.select("id", "scores")
