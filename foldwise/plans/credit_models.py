@@ -334,3 +334,26 @@ def stack_refit_classifier(spark: SparkSession, root: str) -> DataFrame:
     out = final.transform(L.assemble(scored, cols, [KEY]))
     p = L.positive_probability()
     return out.select(KEY, p.alias("prob"), (p > 0.5).cast("int").alias("label"))
+
+
+KNN_FEATURES = ["amt_income_total", "amt_credit", "days_birth"]
+
+
+def knn_classifier(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Majority label of each test applicant's 3 nearest training applicants in standardized space."""
+    from foldwise.operators import clean
+    from foldwise.operators.neighbors import knn
+
+    ensure_checkpoint_dir(spark)
+    train = read_table(spark, root, "application_train")
+    test = read_table(spark, root, "application_test")
+    complete = lambda df: df.where(F.col(KNN_FEATURES[0]).isNotNull() & F.col(KNN_FEATURES[1]).isNotNull() & F.col(KNN_FEATURES[2]).isNotNull())
+    train, test = complete(train), complete(test)
+    scaler = clean.fit_standardize(train, KNN_FEATURES)
+    tr = scaler.transform(train.select(KEY, LABEL, *KNN_FEATURES))
+    te = scaler.transform(test.select(KEY, *KNN_FEATURES))
+    found = knn(tr, te, KEY, KNN_FEATURES, k, carry=[LABEL])
+    votes = F.aggregate(F.col("neighbors"), F.lit(0.0), lambda a, r: a + r[LABEL].cast("double"))
+    prob = votes / F.size("neighbors")
+    return found.select(KEY, F.transform("neighbors", lambda r: r[KEY]).alias("neighbors"), prob.alias("prob"),
+                        (prob > 0.5).cast("int").alias("label"))
