@@ -267,3 +267,78 @@ def colorize(labels: Column, palette: Sequence[tuple[int, int, int]]) -> Column:
     pal = F.create_map(*[x for i, rgb in enumerate(palette) for x in (F.lit(i), F.array(*[F.lit(v / 255.0) for v in rgb]))])
     per_px = F.transform(labels, lambda v: F.coalesce(F.try_element_at(pal, v), F.array_repeat(v.cast("double") / 255.0, 3)))
     return F.flatten(per_px)
+
+
+def argmax_labels(scores: Column, floor: float | None = None) -> Column:
+    """Per pixel, the index of the highest class score (the first on ties).
+
+    ``scores`` is ``array<array<number>>`` indexed ``[class][pixel]``. Where ``floor`` is
+    given, a pixel whose best score is not strictly above it gets -1.
+    """
+    n = F.size(scores[0])
+    c = F.size(scores)
+    start = F.struct(F.lit(-1).alias("i"), F.lit(None).cast("double").alias("v"))
+
+    def best(k: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), c - 1), start,
+            lambda acc, i: F.when(acc["v"].isNull() | (scores[i][k].cast("double") > acc["v"]),
+                                  F.struct(i.alias("i"), scores[i][k].cast("double").alias("v"))).otherwise(acc),
+            lambda acc: acc["i"] if floor is None else F.when(acc["v"] > F.lit(float(floor)), acc["i"]).otherwise(F.lit(-1)))
+
+    return F.transform(F.sequence(F.lit(0), n - 1), best)
+
+
+def column_runs(df: DataFrame, keys: Sequence[str], labels: str, height: Column, width: Column, background: int = 0) -> DataFrame:
+    """Vertical runs of equal labels in row-major label maps: one row per (keys, label, col, row_lo, row_hi).
+
+    Runs are found inside the array (a run starts at the top of a column or where the
+    label changes going down), so only runs, never pixels, become rows. Pixels labelled
+    ``background`` are left out.
+    """
+    staged = df.select(*keys, column_major(F.col(labels), height, width).alias("__cm"), height.alias("__h"))
+    cm, h = F.col("__cm"), F.col("__h")
+    n = F.size(cm)
+    starts = F.filter(F.sequence(F.lit(0), n - 1),
+                      lambda p: (p % h == 0) | (cm[p] != cm[F.greatest(p - 1, F.lit(0))]))
+    staged = staged.withColumn("__s", starts)
+    s = F.col("__s")
+    runs = F.transform(F.sequence(F.lit(0), F.size(s) - 1), lambda j: F.struct(
+        s[j].alias("p"),
+        F.when(j + 1 < F.size(s), s[F.least(j + 1, F.size(s) - 1)] - 1).otherwise(n - 1).alias("q"),
+        cm[s[j]].cast("int").alias("label")))
+    out = staged.select(*keys, "__h", F.explode(runs).alias("r")).where(F.col("r.label") != background)
+    return out.select(*keys, "r.label", F.floor(F.col("r.p") / F.col("__h")).cast("int").alias("col"),
+                      (F.col("r.p") % F.col("__h")).cast("int").alias("row_lo"),
+                      (F.col("r.q") % F.col("__h")).cast("int").alias("row_hi"))
+
+
+def resize_column_runs(runs: DataFrame, src_h: Column, src_w: Column, height: Column, width: Column) -> DataFrame:
+    """Nearest-neighbour resize of vertical runs into 1-based column-major ``start length`` runs.
+
+    Target pixel (r, c) samples source (floor(r * src_h / height), floor(c * src_w / width)),
+    so source rows a..b cover target rows ceil(a * height / src_h) .. ceil((b + 1) * height / src_h) - 1,
+    and source column j covers target columns ceil(j * width / src_w) .. ceil((j + 1) * width / src_w) - 1.
+    All bounds are integer ceilings, so no pixel is lost or doubled.
+    """
+    def ceil_div(a: Column, b: Column) -> Column:
+        return F.floor((a + b - 1) / b).cast("bigint")
+
+    lo = ceil_div(F.col("row_lo") * height, src_h)
+    hi = ceil_div((F.col("row_hi") + 1) * height, src_h) - 1
+    c_lo = ceil_div(F.col("col") * width, src_w)
+    c_hi = ceil_div((F.col("col") + 1) * width, src_w) - 1
+    staged = runs.withColumn("__lo", lo).withColumn("__hi", hi).withColumn("__h", height.cast("bigint")).where(
+        (F.col("__hi") >= F.col("__lo")) & (c_hi >= c_lo))
+    cols = F.explode(F.sequence(c_lo, c_hi)).alias("__c")
+    out = staged.select("*", cols)
+    keep = [c for c in runs.columns if c not in ("col", "row_lo", "row_hi")]
+    return out.select(*keep, (F.col("__c") * F.col("__h") + F.col("__lo") + 1).alias("start"),
+                      (F.col("__hi") - F.col("__lo") + 1).alias("length"))
+
+
+def runs_to_text(runs: DataFrame, keys: Sequence[str], out: str = "encoded_pixels") -> DataFrame:
+    """One run-length text per key from its (start, length) rows, ascending by start."""
+    pairs = F.sort_array(F.collect_list(F.struct("start", "length")))
+    text = F.array_join(F.transform(pairs, lambda r: F.concat_ws(" ", r["start"].cast("string"), r["length"].cast("string"))), " ")
+    return runs.groupBy(*keys).agg(text.alias(out))

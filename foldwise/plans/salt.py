@@ -20,7 +20,6 @@ from foldwise.sources.sinks import write_csv
 from foldwise.sources.tables import read_table
 
 log = logging.getLogger("foldwise")
-H, W = F.col("height"), F.col("width")
 N_THRESHOLDS = 100
 
 
@@ -37,7 +36,7 @@ def masks_to_rle(spark: SparkSession, root: str) -> DataFrame:
     """Run-length text of every known mask and its foreground pixel count."""
     df = _images(spark, root).where(F.col("mask").isNotNull())
     fg = F.aggregate(F.col("mask"), F.lit(0).cast("bigint"), lambda s, v: s + (v != 0).cast("bigint"))
-    return M.encode_runs(df, F.col("mask"), H, W, "rle_mask").select("id", "rle_mask", fg.alias("pixels"))
+    return M.encode_runs(df, F.col("mask"), F.col("height"), F.col("width"), "rle_mask").select("id", "rle_mask", fg.alias("pixels"))
 
 
 def _scored(df: DataFrame, t) -> DataFrame:
@@ -94,14 +93,14 @@ def salt_mask_submission(spark: SparkSession, root: str) -> DataFrame:
     t = best["threshold"] if best else 0.0
     log.warning("salt calibrated threshold %s", t)
     test = _images(spark, root).where(F.col("split") == "test")
-    sub = M.encode_runs(test, F.col("logits"), H, W, "rle_mask", above=t).select("id", "rle_mask")
+    sub = M.encode_runs(test, F.col("logits"), F.col("height"), F.col("width"), "rle_mask", above=t).select("id", "rle_mask")
     write_csv(sub, f"{new_work_dir(spark, 'salt-submission')}/submission")
     return sub
 
 
 def coverage_classes(df: DataFrame) -> DataFrame:
     fg = F.aggregate(F.col("mask"), F.lit(0).cast("bigint"), lambda s, v: s + (v != 0).cast("bigint"))
-    cov = fg / (H * W)
+    cov = fg / (F.col("height") * F.col("width"))
     return df.select("*", cov.alias("coverage"), F.ceil(cov * 10).cast("int").alias("coverage_class"))
 
 
@@ -129,7 +128,7 @@ def salt_depth_channel(spark: SparkSession, root: str) -> DataFrame:
     img = _images(spark, root).select("id", "pixels", "height", "width").join(depths, "id", "left")
     checked = F.when(F.col("z").isNull(), F.raise_error(F.concat(F.lit("no depth for image "), F.col("id")))).otherwise(F.col("z_std"))
     img = img.withColumn("z_std", checked.cast("double"))
-    two = F.transform(F.sequence(F.lit(0), F.lit(2) * H * W - 1), lambda i: F.when(
+    two = F.transform(F.sequence(F.lit(0), F.lit(2) * F.col("height") * F.col("width") - 1), lambda i: F.when(
         i % 2 == 0, F.col("pixels")[F.floor(i / 2).cast("int")].cast("double") / 255.0).otherwise(F.col("z_std")))
     return img.select("id", "z", "z_std", two.alias("pixels2"))
 
@@ -138,7 +137,7 @@ def flip_augmentation(spark: SparkSession, root: str) -> DataFrame:
     """Each training image as itself (variant 0) and mirrored left to right (variant 1), mask and logits alike."""
     df = training_images(spark, root)
     variants = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("variant"))
-    flip = lambda c: F.when(F.col("variant") == 1, M.flip_left_right(F.col(c), H, W)).otherwise(F.col(c))
+    flip = lambda c: F.when(F.col("variant") == 1, M.flip_left_right(F.col(c), F.col("height"), F.col("width"))).otherwise(F.col(c))
     return variants.select("id", "variant", flip("pixels").alias("pixels"), flip("mask").alias("mask"), flip("logits").alias("logits"))
 
 
@@ -165,9 +164,9 @@ def lovasz_hinge_score(spark: SparkSession, root: str) -> DataFrame:
 def resize_masks_nearest(spark: SparkSession, root: str, size: int = 128) -> DataFrame:
     """Every known mask resized to 128 x 128 and back by nearest neighbour."""
     df = _images(spark, root).where(F.col("mask").isNotNull())
-    up = M.resize_nearest(F.col("mask"), H, W, size, size)
+    up = M.resize_nearest(F.col("mask"), F.col("height"), F.col("width"), size, size)
     df = df.select("id", "height", "width", up.alias("up"))
-    down = M.resize_nearest(F.col("up"), F.lit(size), F.lit(size), H, W)
+    down = M.resize_nearest(F.col("up"), F.lit(size), F.lit(size), F.col("height"), F.col("width"))
     return df.select("id", F.col("up").cast("array<tinyint>"), down.cast("array<tinyint>").alias("down"))
 
 
