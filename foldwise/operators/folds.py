@@ -50,7 +50,12 @@ def rank_by_hash(
     )
     n_offsets = counts.count()
     side = F.broadcast(offsets) if n_offsets <= BROADCAST_ROWS else offsets
-    joined = hashed.join(side, [*groups, "__b"], "inner")
+    # Null-safe on the group columns, so rows with a missing label form their own group
+    # instead of vanishing from the join.
+    side = side.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)], "__b", "__off", "__size") \
+        .withColumnRenamed("__b", "__sb")
+    cond = [hashed["__b"] == side["__sb"]] + [hashed[g].eqNullSafe(side[f"__g{i}"]) for i, g in enumerate(groups)]
+    joined = hashed.join(side, cond, "inner").drop("__sb", *[f"__g{i}" for i in range(len(groups))])
     inner = Window.partitionBy(*groups, "__b").orderBy("__h", *keys)
     ranked = joined.withColumn(rank_col, F.col("__off") + F.row_number().over(inner) - F.lit(1))
     if size_col:

@@ -223,28 +223,40 @@ def merge_label_runs(runs: DataFrame, image: str, label: str = "label", lowest_w
 
 
 def runs_to_grid(runs: DataFrame, sizes: DataFrame, image: str, label: str, out_h: int, out_w: int) -> DataFrame:
-    """Nearest-neighbour resample of a run-table label map to an ``out_h`` x ``out_w`` array.
+    """Nearest-neighbour resample of a run-table label map to an ``out_h`` x ``out_w`` array (row-major).
 
-    Each target pixel's source position is merged against the image's run starts in
-    one window (a sort-merge by position), so no pixel is compared with every run.
+    ``runs`` hold non-overlapping column-major runs (image, start, length, label) over each
+    image's ``height`` x ``width`` from ``sizes``. Runs are cut at column boundaries,
+    resized as vertical runs, and the image's few target runs are laid out into the
+    dense array inside one row (gap, run, gap, ...), so no pixel becomes a row.
     """
+    sized = runs.join(sizes.select(image, "height", "width"), image)
+    h = F.col("height").cast("bigint")
+    first = F.floor((F.col("start") - 1) / h)
+    last = F.floor((F.col("start") + F.col("length") - 2) / h)
+    pieces = sized.select(image, F.col(label).alias("label"), "start", "length", "height", "width", h.alias("__hh"),
+                          F.explode(F.sequence(first, last)).alias("col"))
+    top = F.col("col") * F.col("__hh")
+    pieces = pieces.select(
+        image, "label", "height", "width", F.col("col").cast("int").alias("col"),
+        (F.greatest(F.col("start") - 1, top) - top).cast("int").alias("row_lo"),
+        (F.least(F.col("start") + F.col("length") - 2, top + F.col("__hh") - 1) - top).cast("int").alias("row_hi"))
+    target = resize_column_runs(pieces, F.col("height"), F.col("width"), F.lit(out_h), F.lit(out_w))
     n = out_h * out_w
-    tgt = sizes.select(image, "height", "width", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"))
-    r = F.floor(F.col("k") / out_w)
-    c = F.col("k") % out_w
-    src_row = F.floor(r * F.col("height") / out_h)
-    src_col = F.floor(c * F.col("width") / out_w)
-    tgt = tgt.select(image, "k", (src_col * F.col("height") + src_row + 1).cast("bigint").alias("p"))
-    starts = runs.select(image, F.col("start").alias("p"), F.lit(None).cast("int").alias("k"),
-                         F.col(label).alias("__lab"), (F.col("start") + F.col("length") - 1).alias("__end"))
-    both = tgt.select(image, "p", F.col("k").cast("int"), F.lit(None).cast("int").alias("__lab"),
-                      F.lit(None).cast("bigint").alias("__end")).unionByName(starts)
-    w = Window.partitionBy(image).orderBy("p", F.col("k").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = both.withColumn("__l", F.last("__lab", ignorenulls=True).over(w)).withColumn(
-        "__e", F.last("__end", ignorenulls=True).over(w)).where(F.col("k").isNotNull())
-    value = F.when(F.col("__e").isNotNull() & (F.col("p") <= F.col("__e")), F.col("__l")).otherwise(F.lit(0))
-    grid = filled.groupBy(image).agg(F.sort_array(F.collect_list(F.struct(F.col("k"), value.alias("v")))).alias("__px"))
-    return grid.select(image, F.transform("__px", lambda s: s["v"].cast("int")).alias("labels"))
+    per_image = target.groupBy(image).agg(F.sort_array(F.collect_list(F.struct("start", "length", "label"))).alias("__r"))
+    r = F.col("__r")
+    prev_end = lambda i: F.when(i == 0, F.lit(0)).otherwise(r[F.greatest(i - 1, F.lit(0))]["start"] + r[F.greatest(i - 1, F.lit(0))]["length"] - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.size(r) - 1), lambda i: F.concat(
+        F.array_repeat(F.lit(0), (r[i]["start"] - prev_end(i) - 1).cast("int")),
+        F.array_repeat(r[i]["label"].cast("int"), r[i]["length"].cast("int"))))
+    dense = F.flatten(F.when(F.size(r) > 0, parts).otherwise(F.array().cast("array<array<int>>")))
+    laid = per_image.select(image, dense.alias("__cm"))
+    cm = F.concat(F.col("__cm"), F.array_repeat(F.lit(0), F.lit(n) - F.size(F.col("__cm"))))
+    laid = sizes.select(image).join(laid.select(image, cm.alias("__cm")), image, "left").select(
+        image, F.coalesce(F.col("__cm"), F.array_repeat(F.lit(0), n)).alias("__cm"))
+    row_major = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                            lambda k: F.col("__cm")[(k % out_w) * out_h + F.floor(k / out_w).cast("int")])
+    return laid.select(image, row_major.alias("labels"))
 
 
 def voc_palette(n: int) -> list[tuple[int, int, int]]:

@@ -10,10 +10,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "foldwise", checkpoint_dir: str | None = None
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "foldwise", checkpoint_dir: str | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session with AQE on, the UI off and UTC wall time, for local runs and tests."""
-    builder = SparkSession.builder
+    """A session with AQE on, the UI off and UTC wall time, for local runs and tests.
+
+    In local mode the driver's heap is the executors' heap, so ``driver_memory`` sizes both
+    (it only takes effect when this call starts the JVM).
+    """
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
