@@ -18,10 +18,21 @@ from pyspark.sql import functions as F
 IOU_CUTOFFS = [0.5 + 0.05 * j for j in range(10)]
 
 
+def per_element(arr: Column, result: Column) -> Column:
+    """``result`` (a per-element lambda over ``arr``) with ``arr`` computed once per row.
+
+    A lambda that names an array once would let the optimizer paste the array's own
+    expression into the lambda, recomputing the whole array for every element. Naming
+    it a second time, outside the lambda, keeps it a separate, once-computed column.
+    """
+    return F.when(F.size(arr) >= 0, result)
+
+
 def column_major(arr: Column, height: Column, width: Column) -> Column:
     """The row-major array re-read down each column first."""
     n = height * width
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda p: arr[(p % height) * width + F.floor(p / height).cast("int")])
+    return per_element(arr, F.transform(F.sequence(F.lit(0), n - 1),
+                                        lambda p: arr[(p % height) * width + F.floor(p / height).cast("int")]))
 
 
 def encode_runs(df: DataFrame, arr: Column, height: Column, width: Column, out: str, above: float | None = None) -> DataFrame:
@@ -103,16 +114,16 @@ def iou_precision(inter: Column, union: Column) -> Column:
 
 
 def flip_left_right(arr: Column, height: Column, width: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), height * width - 1),
-                       lambda k: arr[F.floor(k / width).cast("int") * width + (width - 1 - k % width)])
+    return per_element(arr, F.transform(F.sequence(F.lit(0), height * width - 1),
+                                        lambda k: arr[F.floor(k / width).cast("int") * width + (width - 1 - k % width)]))
 
 
 def resize_nearest(arr: Column, height: Column, width: Column, out_h: int | Column, out_w: int | Column) -> Column:
     """Nearest-neighbour resize: target (r, c) takes source (floor(r*H/h), floor(c*W/w))."""
     oh = out_h if isinstance(out_h, Column) else F.lit(out_h)
     ow = out_w if isinstance(out_w, Column) else F.lit(out_w)
-    return F.transform(F.sequence(F.lit(0), oh * ow - 1), lambda k: arr[
-        F.floor(F.floor(k / ow) * height / oh).cast("int") * width + F.floor((k % ow) * width / ow).cast("int")])
+    return per_element(arr, F.transform(F.sequence(F.lit(0), oh * ow - 1), lambda k: arr[
+        F.floor(F.floor(k / ow) * height / oh).cast("int") * width + F.floor((k % ow) * width / ow).cast("int")]))
 
 
 def threshold_counts(images: DataFrame, id_col: str, scores: str, truth: str, cuts: Sequence[float]) -> DataFrame:
@@ -254,8 +265,8 @@ def runs_to_grid(runs: DataFrame, sizes: DataFrame, image: str, label: str, out_
     cm = F.concat(F.col("__cm"), F.array_repeat(F.lit(0), F.lit(n) - F.size(F.col("__cm"))))
     laid = sizes.select(image).join(laid.select(image, cm.alias("__cm")), image, "left").select(
         image, F.coalesce(F.col("__cm"), F.array_repeat(F.lit(0), n)).alias("__cm"))
-    row_major = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                            lambda k: F.col("__cm")[(k % out_w) * out_h + F.floor(k / out_w).cast("int")])
+    row_major = per_element(F.col("__cm"), F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                            lambda k: F.col("__cm")[(k % out_w) * out_h + F.floor(k / out_w).cast("int")]))
     return laid.select(image, row_major.alias("labels"))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +68,21 @@ def oof_scores(oof: DataFrame) -> dict[str, float]:
 
 # ---------------------------------------------------------------- feature mart model
 
+def default_model() -> RandomForestClassifier:
+    """The default-risk learner: a shallow, wide forest.
+
+    The mart has hundreds of mostly weak columns; shallow trees that each see a third
+    of them, with a floor on leaf size, rank applicants more stably than deeper
+    boosting, and all trees of a fold grow together in one pass per depth level.
+    """
+    return RandomForestClassifier(labelCol="label", numTrees=200, maxDepth=5, minInstancesPerNode=5,
+                                  featureSubsetStrategy="onethird", seed=SEED)
+
+
 def fit_default_models(spark: SparkSession, root: str):
     mart = build_feature_mart(spark, root)
     tr, te, feats = _prepared(mart)
-    result = L.cross_fit(tr, [KEY, LABEL, "fold"], "label", lambda: L.gradient_boosted(max_iter=40, max_depth=4, step=0.1),
-                         K, L.classifier_output, test=te, test_keep=[KEY])
+    result = L.cross_fit(tr, [KEY, LABEL, "fold"], "label", default_model, K, L.classifier_output, test=te, test_keep=[KEY])
     return result, feats
 
 
