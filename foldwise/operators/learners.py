@@ -272,6 +272,7 @@ class BaggingLearner:
     seed: int = 71
     key: str = "__key"
     task: str = "classification"
+    min_leaf: int = 1
 
     def fit(self, df: DataFrame) -> BaggedModel:
         n_inputs = len(df.select(FEATURES).first()[0])
@@ -284,9 +285,11 @@ class BaggingLearner:
             u = portable_hash(f"{self.seed}-{t}", self.key).cast("double") / F.lit(float(1 << 32))
             rows = VectorSlicer(inputCol=FEATURES, outputCol="__sub", indices=idx).transform(base).withColumn("__w", poisson_weight(u))
             if self.task == "classification":
-                est = DecisionTreeClassifier(featuresCol="__sub", labelCol="label", weightCol="__w", maxDepth=self.max_depth, seed=self.seed + t)
+                est = DecisionTreeClassifier(featuresCol="__sub", labelCol="label", weightCol="__w", maxDepth=self.max_depth,
+                                             minInstancesPerNode=self.min_leaf, seed=self.seed + t)
             else:
-                est = DecisionTreeRegressor(featuresCol="__sub", labelCol="label", weightCol="__w", maxDepth=self.max_depth, seed=self.seed + t)
+                est = DecisionTreeRegressor(featuresCol="__sub", labelCol="label", weightCol="__w", maxDepth=self.max_depth,
+                                            minInstancesPerNode=self.min_leaf, seed=self.seed + t)
             members.append((idx, est.fit(rows.where(F.col("__w") > 0))))
         base.unpersist()
         return BaggedModel(members, self.task)

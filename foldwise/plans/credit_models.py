@@ -142,13 +142,13 @@ def kernel_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_forest_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold probabilities of a Gini random forest."""
-    return _learner_cv(spark, root, lambda n: L.random_forest(num_trees=60, max_depth=8, seed=SEED), "random_forest_classifier_cv")
+    """Out-of-fold probabilities of a Gini random forest (the shallow, wide default-risk forest)."""
+    return _learner_cv(spark, root, lambda n: default_model(), "random_forest_classifier_cv")
 
 
 def bagging_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold probabilities of trees bagged over seeded row and feature samples."""
-    return _learner_cv(spark, root, lambda n: L.BaggingLearner(n_estimators=10, max_features=0.7, max_depth=6, seed=SEED), "bagging_classifier_cv")
+    return _learner_cv(spark, root, lambda n: L.BaggingLearner(n_estimators=10, max_features=0.7, max_depth=4, seed=SEED, min_leaf=10), "bagging_classifier_cv")
 
 
 def adaboost_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
