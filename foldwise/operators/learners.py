@@ -134,12 +134,14 @@ def random_forest(num_trees: int = 60, max_depth: int = 8, seed: int = 71, task:
     return RandomForestRegressor(labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed)
 
 
-def gradient_boosted(max_iter: int = 40, max_depth: int = 4, step: float = 0.1, seed: int = 71, task: str = "classification"):
+def gradient_boosted(max_iter: int = 40, max_depth: int = 4, step: float = 0.1, seed: int = 71, task: str = "classification",
+                     subsample: float = 1.0, min_leaf: int = 1):
+    """MLlib boosted trees; ``subsample`` < 1 fits each round on a row sample (stochastic boosting)."""
+    common = dict(labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed,
+                  subsamplingRate=subsample, minInstancesPerNode=min_leaf)
     if task == "classification":
-        return GBTClassifier(labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed,
-                             lossType="logistic")
-    return GBTRegressor(labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed,
-                        lossType="squared")
+        return GBTClassifier(lossType="logistic", **common)
+    return GBTRegressor(lossType="squared", **common)
 
 
 def mlp(layers: Sequence[int], seed: int = 71, max_iter: int = 200) -> MultilayerPerceptronClassifier:

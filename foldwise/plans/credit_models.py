@@ -158,7 +158,7 @@ def adaboost_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
 
 def gradient_boosted_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold probabilities of gradient-boosted trees with logistic loss."""
-    return _learner_cv(spark, root, lambda n: L.gradient_boosted(max_iter=40, max_depth=4, step=0.1, seed=SEED), "gradient_boosted_classifier_cv")
+    return _learner_cv(spark, root, lambda n: L.gradient_boosted(max_iter=40, max_depth=3, step=0.1, seed=SEED, subsample=0.8, min_leaf=10), "gradient_boosted_classifier_cv")
 
 
 def misclassified_rows(spark: SparkSession, root: str) -> DataFrame:
