@@ -244,8 +244,8 @@ def learning_curve(spark: SparkSession, root: str, rounds: int = 60, patience: i
     gbt = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=4, stepSize=0.1, seed=SEED,
                         validationIndicatorCol="__valid", validationTol=0.0)
     model = gbt.fit(data)
-    train_loss = model.evaluateEachIteration(data.where(~F.col("__valid")), "logistic")
-    valid_loss = model.evaluateEachIteration(data.where(F.col("__valid")), "logistic")
+    train_loss = model.evaluateEachIteration(data.where(~F.col("__valid")))
+    valid_loss = model.evaluateEachIteration(data.where(F.col("__valid")))
     best, best_loss, since = 0, float("inf"), 0
     for i, v in enumerate(valid_loss):
         if v < best_loss - 1e-12:
