@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from foldwise.functions.columns import portable_hash
 from foldwise.session import ensure_checkpoint_dir
@@ -65,6 +67,7 @@ def cross_fit(
     fold_col: str = "fold",
     test: DataFrame | None = None,
     test_keep: Sequence[str] | None = None,
+    parallelism: int = 4,
 ) -> CrossFitResult:
     """Fit one model per fold on the other folds; predict held-out rows and the test rows.
 
@@ -74,13 +77,12 @@ def cross_fit(
     """
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     tcached = test.persist(StorageLevel.MEMORY_AND_DISK) if test is not None else None
-    oof_parts, test_parts, models = [], [], []
+    oof_parts, test_parts = [], []
     keep = list(keep)
     tkeep = list(test_keep) if test_keep is not None else [c for c in keep if c != label and c != fold_col]
-    for f in range(k):
-        fit_rows = cached.where(F.col(fold_col) != f)
-        model = make_estimator().fit(fit_rows)
-        models.append(model)
+    models = fit_concurrently([lambda f=f: make_estimator().fit(cached.where(F.col(fold_col) != f)) for f in range(k)],
+                              parallelism)
+    for f, model in enumerate(models):
         held = model.transform(cached.where(F.col(fold_col) == f))
         oof_parts.append(held.select(*keep, *output(held)))
         if tcached is not None:
@@ -91,6 +93,27 @@ def cross_fit(
     return CrossFitResult(oof, tst, models)
 
 
+def save_model(model, path: str) -> None:
+    """Save an MLlib model, or one of this module's composite models, under ``path``."""
+    if hasattr(model, "write"):
+        model.write().overwrite().save(path)
+    else:
+        model.save(path)
+
+
+def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
+    """Run independent fits from several driver threads, results in input order.
+
+    Each fit is itself a distributed job sequence; running a few at once lets their
+    stages share the cluster instead of waiting on each other's scheduling gaps, as
+    MLlib's own cross-validator does with its ``parallelism`` setting.
+    """
+    if parallelism <= 1 or len(fits) <= 1:
+        return [fit() for fit in fits]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
+        return list(pool.map(lambda fit: inheritable_thread_target(fit)(), fits))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -303,6 +326,16 @@ class BaggingLearner:
 class AdaBoostClassifierModel:
     members: list[tuple[float, object]]
 
+    def save(self, path: str) -> None:
+        """Each member tree as an MLlib model folder, and the member weights as a one-file table."""
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.getActiveSession()
+        for i, (_, model) in enumerate(self.members):
+            model.write().overwrite().save(f"{path}/tree-{i}")
+        weights = spark.createDataFrame([(i, float(a)) for i, (a, _) in enumerate(self.members)], "member int, alpha double")
+        weights.coalesce(1).write.mode("overwrite").json(f"{path}/alphas")
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
         score = F.lit(0.0)

@@ -184,11 +184,11 @@ def grid_search_classifier(spark: SparkSession, root: str) -> DataFrame:
     """4-fold pooled accuracy of boosted trees at every (depth, rate) grid point; the best is refitted."""
     tr, _, _ = encoded_sets(spark, root)
     tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for d in GRID_DEPTHS:
-        for r in GRID_RATES:
-            acc = _pooled_accuracy(tr, lambda d=d, r=r: L.gradient_boosted(max_iter=20, max_depth=d, step=r, seed=SEED))
-            rows.append((d, r, acc))
+    points = [(d, r) for d in GRID_DEPTHS for r in GRID_RATES]
+    scores = L.fit_concurrently([
+        lambda d=d, r=r: _pooled_accuracy(tr, lambda: L.gradient_boosted(max_iter=20, max_depth=d, step=r, seed=SEED))
+        for d, r in points], parallelism=3)
+    rows = [(d, r, acc) for (d, r), acc in zip(points, scores)]
     order = sorted(range(len(rows)), key=lambda i: (-rows[i][2], i))
     ranks = {i: pos + 1 for pos, i in enumerate(order)}
     best = rows[order[0]]
@@ -221,11 +221,9 @@ def random_search_tuning(spark: SparkSession, root: str, n_trials: int = 8, seed
     tr, _, _ = encoded_sets(spark, root)
     tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
     rng = np.random.default_rng(seed)
-    trials = []
-    for t in range(n_trials):
-        p = sample_space(rng)
-        acc = _pooled_accuracy(tr, lambda p=p: _from_params(p))
-        trials.append((t, p, acc))
+    draws = [sample_space(rng) for _ in range(n_trials)]
+    scores = L.fit_concurrently([lambda p=p: _pooled_accuracy(tr, lambda: _from_params(p)) for p in draws], parallelism=3)
+    trials = [(t, p, acc) for t, (p, acc) in enumerate(zip(draws, scores))]
     best = min(trials, key=lambda x: (-x[2], x[0]))
     model = _from_params(best[1]).fit(tr)
     work = new_work_dir(spark, "random-search")
@@ -321,7 +319,8 @@ def stack_refit_classifier(spark: SparkSession, root: str) -> DataFrame:
     tr, te, _ = encoded_sets(spark, root)
     tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
     n = tr.count()
-    members = {k: v for k, v in _member_factories(n).items() if k in ("logistic", "forest", "boosted")}
+    factories = _member_factories(n)
+    members = {"logistic": factories["logistic"], "forest": default_model, "adaboost": factories["adaboost"]}
     oof, _, _ = _level(tr, te, members, "prob")
     oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     cols = list(members)
@@ -335,7 +334,7 @@ def stack_refit_classifier(spark: SparkSession, root: str) -> DataFrame:
     refitted = {}
     for name, make in members.items():
         m = make().fit(tr)
-        m.write().overwrite().save(f"{work}/member-{name}")
+        L.save_model(m, f"{work}/member-{name}")
         refitted[name] = m
     scored = None
     for name, m in refitted.items():
