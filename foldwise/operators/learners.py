@@ -110,8 +110,11 @@ def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4)
     """
     if parallelism <= 1 or len(fits) <= 1:
         return [fit() for fit in fits]
+    from pyspark.sql import SparkSession
+
+    session = SparkSession.getActiveSession()
     with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
-        return list(pool.map(lambda fit: inheritable_thread_target(fit)(), fits))
+        return list(pool.map(lambda fit: inheritable_thread_target(session)(fit)(), fits))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
