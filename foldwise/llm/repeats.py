@@ -4,7 +4,7 @@ A passage is a window of a fixed number of consecutive words. Windows are not co
 shorter anchors are hashed only where a word's position modulo a period lies in a difference cover.
 Whatever the two positions of a shared window, some anchor inside it is hashed in both documents, so
 documents without a shared anchor need no further work. Around shared anchors every window is hashed with
-128 bits, and the smallest key that has it is found by a combinable aggregate; no pairs are formed.
+96 bits, and the smallest key that has it is found by a combinable aggregate; no pairs are formed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from foldwise.session import ensure_checkpoint_dir
 #: Periods and perfect difference sets: each shift modulo the period is the difference of two members.
 COVERS = {1: (0,), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 
+#: Most rows, and most positions in them, of a table that is sent to every executor.
+SMALL_ROWS, SMALL_WEIGHT = 1_000_000, 10_000_000
+
 
 def cover_for(length: int) -> tuple[int, tuple[int, ...]]:
     """The longest period that leaves anchors of at least two fifths of the window."""
@@ -78,7 +81,7 @@ def shared_anchors(source: DataFrame, length: int) -> DataFrame:
 def windows_near(candidates: DataFrame, length: int) -> DataFrame:
     """(high, low, key, place) of every window that holds one of its document's shared anchors.
 
-    ``high`` and ``low`` are the window's hash, ``place`` its first word with a check of the text above it,
+    ``high`` and ``low`` are the window's hash of 96 bits, ``place`` its first word with a check of the text above it,
     as several texts may have one key.
     """
     size = length - cover_for(length)[0] + 1
@@ -98,10 +101,16 @@ def windows_near(candidates: DataFrame, length: int) -> DataFrame:
             chosen = near[start]
             text = words.texts()[start][chosen]
             place = (batch.column(3).to_numpy()[text] << 32) | (start[chosen] - words.first[text])
-            yield pa.RecordBatch.from_arrays([_signed(high[chosen]), _signed(low[chosen]), _take(batch.column(0), text), pa.array(place)],
+            yield pa.RecordBatch.from_arrays([_signed(high[chosen]), pa.array((low[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32)), _take(batch.column(0), text), pa.array(place)],
                                              ["high", "low", "key", "place"])
 
-    return candidates.mapInArrow(run, f"high long, low long, key {kind}, place long")
+    return candidates.mapInArrow(run, f"high long, low int, key {kind}, place long")
+
+
+def broadcast_if_small(side: DataFrame, weight: str) -> DataFrame:
+    """Mark a checkpointed side of a join for broadcasting if its rows and their summed ``weight`` are few."""
+    rows, total = side.agg(F.count("*"), F.sum(F.expr(weight))).first()
+    return F.broadcast(side) if rows <= SMALL_ROWS and (total or 0) <= SMALL_WEIGHT else side
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -113,38 +122,35 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     null key neither lose words nor cause a loss. Other columns are passed through.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    check = F.crc32(F.col("text").cast("binary")).bitwiseAND(0x7FFFFFFF)
+    docs = docs.drop("n_words", "n_removed")
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     # Of equal texts only the one with the smallest key needs a closer look: the others go whole.
-    digest = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")]
-    prints = source.select("key", *digest)
+    prints = source.select("key", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     firsts = prints.groupBy("a", "b").agg(F.min("key").alias("first_key"), F.max("key").alias("last_key")).where("first_key < last_key")
-    copies = prints.join(firsts, ["a", "b"]).where("key > first_key").select("key", "a").distinct()
-
-    candidates = (source.join(shared_anchors(source, length), "key").select("key", "text", "positions", check.alias("check"), digest[0])
-                  .join(copies, ["key", "a"], "left_anti").select("key", "text", "positions", "check").checkpoint())
-    windows = windows_near(candidates, length)
+    copies = prints.join(firsts, ["a", "b"]).where("key > first_key").groupBy("key").agg(F.collect_set("a").alias("copies"))
+    found = (shared_anchors(source, length).join(copies, "key", "left")
+             .select(F.col("key").alias("_found"), F.col("positions").alias("_positions"), F.col("copies").alias("_copies")).checkpoint())
+    found = broadcast_if_small(found, "size(_positions)")
+
+    candidates = (docs.join(found, docs[key] == found["_found"])
+                  .withColumn("_copy", F.coalesce(F.array_contains("_copies", F.xxhash64(text)), F.lit(False)))
+                  .withColumn("_check", F.crc32(F.col(text).cast("binary")).bitwiseAND(0x7FFFFFFF)).drop("_copies").checkpoint())
+    windows = windows_near(candidates.where(~F.col("_copy") & F.col(text).isNotNull())
+                           .select(F.col("_found").alias("key"), F.col(text).alias("text"), "_positions", "_check"), length)
     earliest = (windows.groupBy("high", "low").agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"))
                 .where("first_key < last_key").drop("last_key"))
-    spans = (windows.join(earliest, ["high", "low"]).where("key > first_key").select("key", "place")
-             .unionByName(copies.select("key", (-1 - F.col("a").bitwiseAND(0x7FFFFFFF)).alias("place")))
-             .groupBy("key").agg(F.collect_set("place").alias("places")))
-
-    docs = docs.drop("n_words", "n_removed")
-    keyed = docs.withColumn("_key", F.col(key)).withColumn("_check", F.crc32(F.col(text).cast("binary")).bitwiseAND(0x7FFFFFFF))
-    joined = (keyed.withColumn("_copy", -1 - F.xxhash64(text).bitwiseAND(0x7FFFFFFF))
-              .join(spans.select(F.col("key").alias("_span"), F.col("places").alias("_places")), F.col("_key") == F.col("_span"), "left"))
+    spans = (windows.join(earliest, ["high", "low"]).where("key > first_key")
+             .groupBy(F.col("key").alias("_key")).agg(F.collect_set("place").alias("_places")))
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         column, places = batch[text], batch["_places"]
         words = hash_words(column)
         row = np.repeat(np.arange(batch.num_rows), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         place = places.flatten().to_numpy()
-        check, copy = (batch[name].fill_null(0).to_numpy(zero_copy_only=False) for name in ("_check", "_copy"))
-        whole = np.unique(row[(place == copy[row]) & (words.counts[row] >= length)])
-        own = (place >= 0) & (place >> 32 == check[row])
+        own = place >> 32 == batch["_check"].fill_null(-1).to_numpy(zero_copy_only=False)[row]
         start = words.first[row[own]] + (place[own] & 0xFFFFFFFF)
-        gone = covered(start, start + length, len(words.hashes)) | np.isin(words.texts(), whole)
+        whole = batch["_copy"].to_numpy(zero_copy_only=False) & (words.counts >= length)
+        gone = covered(start, start + length, len(words.hashes)) | whole[words.texts()]
         removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
         texts, data = column.to_pylist(), words.data.tobytes()
         for i in np.flatnonzero(removed):
@@ -152,6 +158,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             texts[i] = b" ".join([data[a:b] for a, b in zip(words.start[kept].tolist(), words.end[kept].tolist())]).decode()
         return [pa.array(texts, column.type), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())]
 
-    added = StructType().add(text, "string").add("n_words", "long").add("n_removed", "long")
-    cleaned = add_columns(joined, text, added.toDDL(), cut, ("_key", "_span", "_places", "_check", "_copy"))
-    return cleaned.select(*docs.columns, "n_words", "n_removed")
+    def count(batch: pa.RecordBatch) -> list[pa.Array]:
+        counts = hash_words(batch[text]).counts
+        return [pa.array(counts, pa.int64()), pa.array(np.zeros(len(counts)), pa.int64())]
+
+    added = StructType().add(text, "string").add("n_words", "long").add("n_removed", "long").toDDL()
+    helpers = ("_found", "_positions", "_copy", "_check", "_key", "_places")
+    cleaned = add_columns(candidates.join(spans, F.col("_found") == F.col("_key"), "left"), text, added, cut, helpers)
+    others = add_columns(docs.join(found, docs[key] == found["_found"], "left_anti"), text, "n_words long, n_removed long", count)
+    return cleaned.select(*docs.columns, "n_words", "n_removed").unionByName(others)
