@@ -9,6 +9,7 @@ candidate is scored from a k x k matrix without another pass.
 
 from __future__ import annotations
 
+import re
 import itertools
 import math
 from collections.abc import Sequence
@@ -82,17 +83,17 @@ def blend_files(spark, paths: Sequence[str], weights: Sequence[float], key: str,
     ``_metadata.file_path`` column and picks that file's weight. A key missing from a
     file makes the blend null rather than silently renormalizing.
     """
-    import os
-
-    folder_weight = {os.path.basename(p.rstrip("/")): float(w) for p, w in zip(paths, weights)}
     df = spark.read.option("header", True).csv(list(paths)).select(
         F.col(key), F.col(column).cast("double").alias("__v"), F.col("_metadata.file_path").alias("__file"))
-    mapping = F.create_map(*[x for k, v in folder_weight.items() for x in (F.lit(k), F.lit(v))])
-    parent = F.element_at(F.split(F.col("__file"), "/"), -2)
-    w = F.try_element_at(mapping, parent)
-    g = df.withColumn("__w", w).groupBy(key).agg(
+    # Paths may be given with or without a scheme; each names one file or a folder of part files.
+    file, member, w = F.url_decode(F.regexp_replace("__file", r"^\w+:/+", "/")), F.lit(None).cast("int"), F.lit(None).cast("double")
+    for i, (path, weight) in enumerate(zip(paths, weights)):
+        plain = re.sub(r"^\w+:/+", "/", path.rstrip("/"))
+        inside = (file == plain) | file.startswith(plain + "/")
+        member, w = F.when(inside, i).otherwise(member), F.when(inside, float(weight)).otherwise(w)
+    g = df.withColumn("__w", w).withColumn("__member", member).groupBy(key).agg(
         F.sum(F.col("__w") * F.col("__v")).alias("__num"), F.sum("__w").alias("__den"),
-        F.count_distinct(parent).alias("__files"), F.count_if(F.col("__v").isNull()).alias("__nulls"))
+        F.count_distinct("__member").alias("__files"), F.count_if(F.col("__v").isNull()).alias("__nulls"))
     ok = (F.col("__files") == F.lit(len(paths))) & (F.col("__nulls") == 0)
     return g.select(key, F.when(ok, F.col("__num") / F.col("__den")).alias(column))
 

@@ -2,19 +2,18 @@
 
 Augmentation draws each copy's parameters from the portable hash of (image id, copy), so
 the same image and mask always get the same transform, and applies one inverse
-coordinate map to every array of the row with array functions. Scoring uses Spark's
-batched inference UDF: the model is built once per Python worker and fed Arrow batches.
+coordinate map to every array of the row with array functions. Scoring builds
+the model once per task and feeds it Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions.columns import portable_hash
 
@@ -77,23 +76,25 @@ def augment_random(df: DataFrame, arrays: Sequence[str], copies: int = 2, seed:
 
 
 def score_batches(df: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]], input_col: str,
-                  length: int, output: str = "scores", batch_size: int = 64) -> DataFrame:
-    """Score every row's fixed-length array with a model built once per worker.
+                  output: str = "scores") -> DataFrame:
+    """Score every row's array with a model built once per task.
 
-    ``make_model`` returns a function from a (batch, length) float array to a
-    (batch, outputs) array; Spark batches rows through Arrow, so no per-row Python.
+    ``make_model`` returns a function from a (batch, length) float array to a (batch, outputs) array. Arrays of
+    one length are scored together; a null array gives null.
     """
-    def make_predict_fn():
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = make_model()
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            return np.asarray(model(x.reshape(-1, length)), dtype=np.float32)
-
-        return predict
-
-    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
-                            input_tensor_shapes=[[length]])
-    return df.withColumn(output, udf(F.transform(F.col(input_col), lambda v: v.cast("float"))))
+        for batch in batches:
+            out: list[np.ndarray | None] = [None] * len(batch)
+            sizes = batch.map(lambda row: -1 if row is None else len(row))
+            for size in set(sizes) - {-1}:
+                rows = np.flatnonzero(sizes == size)
+                scored = np.asarray(model(np.stack(batch.iloc[rows].tolist()).astype(np.float32)), np.float32)
+                for row, values in zip(rows, scored):
+                    out[row] = values
+            yield pd.Series(out, dtype=object)
+
+    return df.withColumn(output, F.pandas_udf(score, "array<float>")(F.transform(input_col, lambda v: v.cast("float"))))
 
 
 def logistic_pixel_model(weight: float, bias: float, scale: float = 255.0) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:

@@ -108,11 +108,12 @@ def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4)
     stages share the cluster instead of waiting on each other's scheduling gaps, as
     MLlib's own cross-validator does with its ``parallelism`` setting.
     """
-    if parallelism <= 1 or len(fits) <= 1:
-        return [fit() for fit in fits]
     from pyspark.sql import SparkSession
 
+    # Inside such a thread no session is active: fits started there run one after the other.
     session = SparkSession.getActiveSession()
+    if session is None or parallelism <= 1 or len(fits) <= 1:
+        return [fit() for fit in fits]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
         return list(pool.map(lambda fit: inheritable_thread_target(session)(fit)(), fits))
 

@@ -226,6 +226,4 @@ def score_images_batch(spark: SparkSession, root: str) -> DataFrame:
     fit = LogisticRegression(labelCol="label", maxIter=50).fit(L.assemble(px, ["x"], ["label"]))
     weight, bias = float(fit.coefficients[0]), float(fit.intercept)
     images = _images(spark, root)
-    length = images.select(F.max(F.size("pixels"))).first()[0] or 0
-    scored = I.score_batches(images.where(F.size("pixels") == length), I.logistic_pixel_model(weight, bias), "pixels", length)
-    return scored.select("id", "scores")
+    return I.score_batches(images, I.logistic_pixel_model(weight, bias), "pixels").select("id", "scores")

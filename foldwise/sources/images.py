@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 # File extensions treated as images (matched without regard to case).
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png", ".ppm", ".bmp", ".pgm", ".tif")
@@ -24,24 +27,25 @@ def list_images(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(name.rlike(_extension_pattern())).select("path", name.alias("file_name"), "length")
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def _rgb_pixels(data: pd.Series, channels: pd.Series) -> pd.Series:
+    """Interleaved pixel values in RGB(A) or gray order from bytes in BGR(A) or gray order."""
+    def decode(raw: bytes, n: int) -> np.ndarray:
+        pixels = np.frombuffer(raw, np.uint8).reshape(-1, n)
+        return (pixels[:, [2, 1, 0, *range(3, n)]] if n >= 3 else pixels).ravel().astype(np.int32)
+
+    return pd.Series([decode(raw, n) if raw and n > 0 else None for raw, n in zip(data, channels)], dtype=object)
+
+
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
     """Decode image files into (path, file_name, height, width, channels, pixels) with RGB channel order.
 
-    Spark's image source returns interleaved BGR bytes; three- and four-channel images
-    are reordered to RGB(A), gray images keep their single channel. Undecodable files are
-    dropped by the source.
+    A file that cannot be decoded keeps its row, with nulls in the last four columns.
     """
-    img = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", "true").load(folder).select("image.*")
+    img = spark.read.format("image").option("recursiveFileLookup", "true").load(folder).select("image.*")
     name = F.element_at(F.split("origin", "/"), -1)
-    img = img.where(name.rlike(_extension_pattern()))
-    hexed = img.select(F.col("origin").alias("path"), name.alias("file_name"), "height", "width",
-                       F.col("nChannels").alias("channels"), F.hex("data").alias("__hex"))
-    # Unsigned byte values from the hex text: one substring per byte, no per-row Python.
-    bytes_ = F.transform(F.sequence(F.lit(0), F.floor(F.length("__hex") / 2).cast("int") - 1),
-                         lambda i: F.conv(F.substring(F.col("__hex"), i * 2 + 1, 2), 16, 10).cast("int"))
-    out = hexed.select("path", "file_name", "height", "width", "channels", F.when(F.length("__hex") >= 0, bytes_).alias("__bgr"))
-    c = F.col("channels")
-    rgb = F.transform(F.sequence(F.lit(0), F.size("__bgr") - 1), lambda i: F.when(
-        c >= 3, F.col("__bgr")[F.floor(i / c) * c + F.when(i % c < 3, F.lit(2) - i % c).otherwise(i % c)]).otherwise(F.col("__bgr")[i]))
-    guarded = F.when(F.size("__bgr") >= 0, rgb)
-    return out.select("path", "file_name", "height", "width", "channels", guarded.alias("pixels"))
+    read = F.col("height") > 0
+    return img.where(name.rlike(_extension_pattern())).select(
+        F.col("origin").alias("path"), name.alias("file_name"), F.when(read, F.col("height")).alias("height"),
+        F.when(read, F.col("width")).alias("width"), F.when(read, F.col("nChannels")).alias("channels"),
+        _rgb_pixels("data", "nChannels").alias("pixels"))

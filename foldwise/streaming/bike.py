@@ -28,22 +28,21 @@ def _batch_writer(sink: str, transform):
     return write
 
 
-def stream_location(path: str) -> tuple[str, str | None]:
-    """A file stream watches a folder: a table stored as one file is the folder plus a name filter."""
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return folder, name
-    return path, None
-
-
-def run_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, transform, files_per_trigger: int = 1) -> None:
-    """Process every file now in ``source`` (resuming from ``checkpoint``) and stop."""
-    schema = spark.read.parquet(source).schema
-    folder, name = stream_location(source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
+def run_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, transform, files_per_trigger: int | None = None) -> None:
+    """Process every file now in ``source`` (resuming from ``checkpoint``) and stop.
+
+    ``source`` is a folder of part files or a single file. ``files_per_trigger`` bounds a micro-batch.
+    """
+    table = spark.read.parquet(source)
+    reader = spark.readStream.schema(table.schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder, name = source.rstrip("/").rsplit("/", 1)
+    if [file.rsplit("/", 1)[-1] for file in table.inputFiles()] == [name]:
+        # A file stream watches a folder, so a single file is its folder and a name filter.
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(source)
     query = (stream.writeStream.foreachBatch(_batch_writer(sink, transform))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

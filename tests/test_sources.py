@@ -8,9 +8,13 @@ import zlib
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from foldwise.operators.ensemble import blend_files
+from foldwise.operators.images import score_batches
 from foldwise.sources import images
 from foldwise.sources.sinks import write_csv
+from foldwise.streaming.bike import latest_records_stream
 
 
 def _png_gray(pixels: np.ndarray) -> bytes:
@@ -35,9 +39,13 @@ def test_image_folder_listing_and_decoding(spark, tmp_path):
         made[os.path.basename(name)] = arr
     (tmp_path / "notes.txt").write_text("not an image")
     (tmp_path / "png").write_text("no extension")
+    (tmp_path / "broken.png").write_bytes(b"made up for the test: no image")
     listed = sorted(r["file_name"] for r in images.list_images(spark, str(tmp_path)).collect())
-    assert listed == sorted(made)
-    for r in images.read_images(spark, str(tmp_path)).collect():
+    assert listed == sorted([*made, "broken.png"])
+    read = {r["file_name"]: r for r in images.read_images(spark, str(tmp_path)).collect()}
+    broken = read.pop("broken.png")
+    assert broken["height"] is None and broken["pixels"] is None and sorted(read) == sorted(made)
+    for r in read.values():
         arr = made[r["file_name"]]
         assert (r["height"], r["width"], r["channels"]) == (arr.shape[0], arr.shape[1], 1)
         assert list(r["pixels"]) == arr.reshape(-1).tolist()
@@ -51,3 +59,31 @@ def test_blend_files_matches_by_key(spark, tmp_path):
     assert abs(got["1"] - (0.2 + 3 * 0.8) / 4) < 1e-12
     assert abs(got["3"] - (0.6 + 3 * 1.0) / 4) < 1e-12
     assert got["2"] is None
+
+
+def test_blend_files_of_plain_files_and_equal_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("k,p\n1,0.2\n2,0.4\n")
+    (tmp_path / "b.csv").write_text("k,p\n2,0.8\n1,0.6\n")
+    files = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    assert {r["k"]: round(r["p"], 9) for r in blend_files(spark, files, [1, 1], "k", "p").collect()} == {"1": 0.4, "2": 0.6}
+    folders = [write_csv(spark.createDataFrame([("1", p)], "k string, p double"), str(tmp_path / x / "submission")) for x, p in (("x", 0.0), ("y", 1.0))]
+    assert blend_files(spark, folders, [1, 3], "k", "p").first()["p"] == 0.75
+
+
+def test_scores_arrays_of_every_length(spark):
+    rows = spark.createDataFrame([(1, [1, 2]), (2, [3]), (3, None), (4, [4, 5])], "id int, x array<int>")
+    scored = score_batches(rows, lambda: lambda x: 2 * x, "x").orderBy("id").collect()
+    assert [r["scores"] for r in scored] == [[2, 4], [6], None, [8, 10]]
+
+
+def test_stream_reads_new_files_of_a_folder_and_resumes(spark, tmp_path, tiny):
+    source = str(tmp_path / "bike.parquet")
+    rows = spark.read.parquet(f"{tiny}/bike_rentals.parquet")
+    early = F.col("recorded_at") < F.lit("2012-01-01").cast("timestamp_ntz")
+    places = source, str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    rows.where(early).repartition(3).write.parquet(source)
+    latest_records_stream(spark, *places)
+    rows.where(~early).write.mode("append").parquet(source)
+    got = latest_records_stream(spark, *places)
+    want = rows.groupBy("datetime", "station_id").agg(F.max("recorded_at"), F.count("*"))
+    assert sorted(map(tuple, got.select("datetime", "station_id", "recorded_at", "copies").collect())) == sorted(map(tuple, want.collect()))
