@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,19 +152,21 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         for batch in slices(batches, "text"):
             row, values, counts = stems(batch.column(1))
             first = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(first), pa.array(x)) for x in (values.view(np.int64), counts)]
+            lists = [pa.ListArray.from_arrays(pa.array(first), pa.array(x)) for x in (values.view(np.int64), counts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *lists], ["key", "label", "stems", "counts"])
 
     kinds = f"key {source.schema['key'].dataType.simpleString()}, label {picked.schema['label'].dataType.simpleString()}"
     # One row per key, so that the number of collected rows has the bound of the sample.
-    rows = chosen.dropDuplicates(["key"]).select("key", "text", "label").mapInArrow(gather, f"{kinds}, stems array<long>, counts array<long>").toPandas().sort_values("key")
-    toxic = rows["label"].to_numpy() > 0
-    example = np.repeat(np.arange(len(rows)), rows["stems"].map(len).to_numpy(np.int64))
-    values = np.concatenate([np.zeros(0, np.int64), *rows["stems"]]).view(np.uint64)
-    counts = np.concatenate([np.zeros(0, np.int64), *rows["counts"]])
-    copies = [i for i, _ in confirmed_links(np.searchsorted(example, np.arange(len(rows) + 1)), values, np.zeros(len(rows) + 1), COPY)]
-    keep = ~np.isin(np.arange(len(rows)), copies)
-    rows, toxic, own = rows[keep], toxic[keep], keep[example]
+    rows = chosen.dropDuplicates(["key"]).select("key", "text", "label").mapInArrow(gather, f"{kinds}, stems array<long>, counts array<int>").toArrow()
+    rows = rows.take(pc.sort_indices(rows["key"])).combine_chunks()
+    ids, toxic, lists = rows["key"].to_numpy(), rows["label"].to_numpy() > 0, pa.concat_arrays([pa.array([], rows["stems"].type), *rows["stems"].chunks])
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), lists.value_lengths().to_numpy())
+    values = lists.flatten().to_numpy().view(np.uint64)
+    counts = np.concatenate([np.zeros(0, np.int32), *(chunk.flatten().to_numpy() for chunk in rows["counts"].chunks)])
+    del rows, lists
+    copies = [i for i, _ in confirmed_links(np.searchsorted(example, np.arange(len(ids) + 1)), values, np.zeros(len(ids) + 1), COPY)]
+    keep = ~np.isin(np.arange(len(ids)), copies)
+    ids, toxic, own = ids[keep], toxic[keep], keep[example]
     example, values, counts = (np.cumsum(keep) - 1)[example[own]], values[own], counts[own]
     names, rates = marking_stems(example, values, toxic)
 
@@ -185,12 +188,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
              & (found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9)) - found + expected > EVIDENCE))
     names, idf = names[marks], np.log1p(in_docs[-1] / np.maximum(in_docs[:-1][marks], 1))
     stands_for = np.where(toxic, totals.get(True, 0) / max(1, toxic.sum()), totals.get(False, 0) / max(1, (~toxic).sum()))
-    index = ExampleIndex(names, idf, toxic.astype(float), stands_for, rows["key"].to_numpy(), 0.0)
+    index = ExampleIndex(names, idf, toxic.astype(float), stands_for, ids, 0.0)
     index.build(example, values, counts)
-    plain = np.ones(len(rows), bool)
+    plain = np.ones(len(ids), bool)
     plain[index.vectors(example, values, counts)[0]] = False
     group = plain if plain.any() else ~plain
-    index.rate = float(np.average(toxic[group], weights=stands_for[group])) if len(rows) else 0.0
+    index.rate = float(np.average(toxic[group], weights=stands_for[group])) if len(ids) else 0.0
     return index
 
 
