@@ -28,7 +28,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -101,6 +102,17 @@ def save_model(model, path: str) -> None:
         model.save(path)
 
 
+def load_model(spark: SparkSession, path: str):
+    """An MLlib model of any class that ``save_model`` wrote."""
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
+def score_with_saved(rows: DataFrame, key: str, paths: Sequence[str]) -> DataFrame:
+    """(key, prob): the mean positive probability that saved classifiers give to each key, without training."""
+    scored = [load_model(rows.sparkSession, path).transform(rows).select(key, positive_probability().alias("prob")) for path in paths]
+    return _union(scored).groupBy(key).agg(F.avg("prob").alias("prob"))
+
+
 def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
     """Run independent fits from several driver threads, results in input order.
 
@@ -108,8 +120,6 @@ def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4)
     stages share the cluster instead of waiting on each other's scheduling gaps, as
     MLlib's own cross-validator does with its ``parallelism`` setting.
     """
-    from pyspark.sql import SparkSession
-
     # Inside such a thread no session is active: fits started there run one after the other.
     session = SparkSession.getActiveSession()
     if session is None or parallelism <= 1 or len(fits) <= 1:
@@ -332,8 +342,6 @@ class AdaBoostClassifierModel:
 
     def save(self, path: str) -> None:
         """Each member tree as an MLlib model folder, and the member weights as a one-file table."""
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.getActiveSession()
         for i, (_, model) in enumerate(self.members):
             model.write().overwrite().save(f"{path}/tree-{i}")

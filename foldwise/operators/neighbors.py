@@ -13,7 +13,6 @@ never reaches the join.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -31,7 +30,7 @@ def reduce_copies(train: DataFrame, key: str, feats: Sequence[str], k: int, salt
 
 
 def knn(train: DataFrame, query: DataFrame, key: str, feats: Sequence[str], k: int = 3,
-        carry: Sequence[str] = (), max_levels: int = 40) -> DataFrame:
+        carry: Sequence[str] = ()) -> DataFrame:
     """For every query row: ``neighbors`` (keys, ascending distance then key) and the carried train columns.
 
     ``train`` holds ``key``, ``feats`` and ``carry`` columns; ``query`` holds ``key`` and
@@ -39,19 +38,20 @@ def knn(train: DataFrame, query: DataFrame, key: str, feats: Sequence[str], k: i
     """
     d = len(feats)
     pts = reduce_copies(train.select(key, *feats, *carry), key, feats, k).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"mn{i}") for i, c in enumerate(feats)],
-                    *[F.max(c).alias(f"mx{i}") for i, c in enumerate(feats)]).first()
-    n = stats["n"]
-    span = max([(stats[f"mx{i}"] - stats[f"mn{i}"]) for i in range(d)] + [1e-12]) if n else 1.0
-    w0 = span / max(1.0, math.ceil(n ** (1.0 / d)))
+    n, *middles = pts.agg(F.count(F.lit(1)), *[F.percentile_approx(c, [0.25, 0.75]) for c in feats]).first()
+    ends = pts.select(*feats).unionByName(query.select(*feats)).agg(*[F.max(c) - F.min(c) for c in feats]).first()
+    span = max((float(x) for x in ends if x is not None), default=0.0) or 1.0
+    # The middle half of the points sets the first cells, so that far outliers cannot make them coarse.
+    middle = max((float(x[1] - x[0]) for x in middles if x), default=0.0) or span
+    w = 2 * middle / max(1.0, n ** (1.0 / d))
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
     qkey = f"__q_{key}"
     pending = query.select(F.col(key).alias(qkey), *[F.col(c).alias(f"__q{i}") for i, c in enumerate(feats)])
     done = []
-    for level in range(max_levels):
-        w = w0 * (2 ** level)
-        final = w >= 2 * span or level == max_levels - 1
+    while True:
+        # Cells wider than the whole data have every point in the cells around a query.
+        final = w > 1.01 * span
         cells = [F.floor(F.col(c) / F.lit(w)).cast("long").alias(f"__c{i}") for i, c in enumerate(feats)]
         tp = pts.select("*", *cells)
         q = pending.select("*", F.explode(offs).alias("__o")).select(
@@ -73,6 +73,7 @@ def knn(train: DataFrame, query: DataFrame, key: str, feats: Sequence[str], k: i
         pending = scored.where(~F.col("__ok")).select(qkey, *[f"__q{i}" for i in range(d)]).checkpoint()
         if final or pending.isEmpty():
             break
+        w *= 2
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -235,13 +235,13 @@ def random_search_tuning(spark: SparkSession, root: str, n_trials: int = 8, seed
 def learning_curve(spark: SparkSession, root: str, rounds: int = 60, patience: int = 10) -> DataFrame:
     """Training and validation log loss per boosting round, with early stopping and the best round.
 
-    Validation rows are one training fold; the model never sees them while fitting.
+    Validation rows are one training fold; the model never sees them while fitting. All rounds are fitted and
+    listed; ``before_stop`` marks those up to the end of ``patience`` rounds without a better validation loss.
     """
     tr, _, _ = encoded_sets(spark, root)
     data = tr.withColumn("__valid", F.col("fold") == 0).persist(StorageLevel.MEMORY_AND_DISK)
-    gbt = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=4, stepSize=0.1, seed=SEED,
-                        validationIndicatorCol="__valid", validationTol=0.0)
-    model = gbt.fit(data)
+    gbt = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=4, stepSize=0.1, seed=SEED)
+    model = gbt.fit(data.where(~F.col("__valid")))
     train_loss = model.evaluateEachIteration(data.where(~F.col("__valid")))
     valid_loss = model.evaluateEachIteration(data.where(F.col("__valid")))
     best, best_loss, since = 0, float("inf"), 0

@@ -13,6 +13,7 @@ from foldwise.operators.columns import constant_columns, duplicate_columns
 from foldwise.operators.metrics import roc_auc
 from foldwise.operators.quantiles import exact_column_quantiles
 from foldwise.plans.credit import KEY
+from foldwise.session import new_work_dir
 from foldwise.sources.tables import read_table
 
 LABEL = "target"
@@ -91,17 +92,19 @@ def train_test_distribution_compare(spark: SparkSession, root: str) -> DataFrame
 
 
 def drop_constant_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Training columns with a single non-null value, with that value; both tables drop them."""
-    train = _train(spark, root)
+    """Training columns with a single non-null value, with that value; writes both applicant tables without them."""
+    train, test = _train(spark, root), read_table(spark, root, "application_test")
     found = constant_columns(train)
+    work = new_work_dir(spark, "without-constants")
+    for name, kept in zip(("application_train", "application_test"), drop_constants(train, test, list(found))):
+        kept.write.parquet(f"{work}/{name}")
     rows = [(c, str(v)) for c, v in found.items()]
     return spark.createDataFrame(rows, "column_name string, value string")
 
 
-def drop_constants(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+def drop_constants(train: DataFrame, test: DataFrame, constant: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both tables without the columns that are constant in train."""
-    found = list(constant_columns(train))
-    return train.drop(*found), test.drop(*[c for c in found if c in test.columns])
+    return train.drop(*constant), test.drop(*constant)
 
 
 def drop_duplicate_columns(spark: SparkSession, root: str) -> DataFrame:
