@@ -12,7 +12,7 @@ from foldwise.plans.eda import constant_columns, drop_constants
 
 def test_error_function_of_arrays():
     x = np.concatenate([np.linspace(-8, 8, 4001), [0.0, 6.0, -6.0, 1e9, -1e9]])
-    assert np.abs(P.erf(x) - [math.erf(v) for v in x]).max() < 1e-12
+    assert np.abs(P.error_function()(x) - [math.erf(v) for v in x]).max() < 1e-12
 
 
 def test_histogram_counts_and_never_gathers_rows_by_column_name(spark):
