@@ -7,6 +7,7 @@ known texts; everything runs in Spark's built-in functions.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,16 +40,31 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def whole_text(lines: Column) -> Column:
+    """Canonical lines as one text. The BSD clause on endorsement names the holder, who differs like a copyright line."""
+    return F.regexp_replace(F.array_join(lines, " "), r"\bneither the names? of .{1,200}? nor the names? of", "neither the name of nor the names of")
+
+
 def digest(text: Column) -> Column:
     return F.md5(text.cast("binary"))
 
 
+def text_forms(text: str) -> set[str]:
+    """A licence text as projects copy it: with or without its title, its instructions for use and its list numbers."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms = {text, terms, terms + end}
+    forms |= {form.split("\n", 1)[1] for form in forms}
+    return forms | {re.sub(r"(?m)^\s*\d+\. ", "", form) for form in forms}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text): the licence texts kept beside this module, with and without their title, and NOTICES."""
+    """(license_id, text): the licence texts kept beside this module, in all their forms, and NOTICES.
+
+    A file is named by its licence; where a licence has several wordings, a word after "_" tells them apart.
+    """
     texts = list(NOTICES)
     for path in sorted(Path(__file__).with_name("licenses").glob("*.txt")):
-        whole = path.read_text()
-        texts += [(path.stem, whole), (path.stem, whole.split("\n", 1)[1])]
+        texts += [(path.stem.split("_")[0], form) for form in sorted(text_forms(path.read_text("utf-8")))]
     return spark.createDataFrame(texts, "license_id string, text string")
 
 
@@ -60,7 +76,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     under several licences gives a row for each. A one-line document matches as a whole and as its line.
     """
     lines = canonical_lines(F.col("text"))
-    digests = known.select("license_id", digest(F.array_join(lines, " ")).alias("digest")).distinct()
+    digests = known.select("license_id", digest(whole_text(lines)).alias("digest")).distinct()
     units = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select("key", lines.alias("lines")).where("size(lines) > 0")
-             .select("key", F.posexplode(F.concat(F.array(F.array_join("lines", " ")), "lines")).alias("line", "unit")))
+             .select("key", F.posexplode(F.concat(F.array(whole_text(F.col("lines"))), "lines")).alias("line", "unit")))
     return units.select("key", "line", digest(F.col("unit")).alias("digest")).join(digests, "digest").select(F.col("key").alias(key), "license_id", "line")
