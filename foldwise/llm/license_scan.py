@@ -25,6 +25,11 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+#: A copyright line, not a line of the licence that happens to begin with the word: a sign, a year or a place for one follows.
+STATEMENT = r"(?m)^ ?(?:copyright ?(?:©|(?:c|\d{4}|yyyy|year)(?![\p{L}\p{N}]))|©|c \d{4})[^\n]*$"
+#: Copyright lines with a name only, at the head of a text or below its title. Elsewhere such a line may be a short paragraph.
+BARE_STATEMENT = r"\A(\s*+(?:[^\n]++\n\s*+)?)(?:copyright [^\n]*(?:\n ?|\z))++(?=\n|\z)"
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without empty and copyright lines.
@@ -33,7 +38,9 @@ def canonical_lines(text: Column) -> Column:
     -icence get an s. A rule may alter other words too, but alters them alike in every text.
     """
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
-    plain = F.regexp_replace(plain, r"(?m)^ ?(?:copyright|©|c \d{4}|all rights reserved)[^\n]*$", "")
+    plain = F.regexp_replace(plain, STATEMENT, "")
+    plain = F.regexp_replace(plain, r"\ball\s+rights\s+reserved\b", " ")
+    plain = F.regexp_replace(plain, BARE_STATEMENT, "$1")
     plain = F.regexp_replace(plain, r"(\p{L}{3}i)s(?=(?:e|ed|es|er|ing|ations?)\b)", "$1z")
     plain = F.regexp_replace(plain, r"(\p{L}{2}o)u(?=rs?\b)", "$1")
     plain = F.regexp_replace(plain, r"(\p{L}{2}en)c(?=e[sd]?\b)", "$1s")
