@@ -46,6 +46,16 @@ def fill_defaults(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     return df.select(cols)
 
 
+def distinct_values(df: DataFrame, columns: Sequence[str], fill_missing: bool = True) -> tuple[DataFrame, dict[str, int]]:
+    """(c, v) for the distinct values v of each string column c, and how many each column has."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), (F.coalesce(F.col(c), F.lit(MISSING_TEXT)) if fill_missing else F.col(c)).alias("v"))
+        for c in columns
+    ]))
+    distinct = df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
+    return distinct, {r["c"]: r["n"] for r in distinct.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def fit_vocabulary(df: DataFrame, columns: Sequence[str], cap: int = VOCAB_CAP, fill_missing: bool = True) -> dict[str, list[str]]:
     """Sorted distinct values per string column (nulls as ``'NA'`` when ``fill_missing``).
 
@@ -55,12 +65,7 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str], cap: int = VOCAB_CAP,
     """
     if not columns:
         return {}
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), (F.coalesce(F.col(c), F.lit(MISSING_TEXT)) if fill_missing else F.col(c)).alias("v"))
-        for c in columns
-    ]))
-    distinct = df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    sizes = {r["c"]: r["n"] for r in distinct.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    distinct, sizes = distinct_values(df, columns, fill_missing)
     over = {c: n for c, n in sizes.items() if n > cap}
     if over:
         raise ValueError(f"vocabulary above the cap of {cap}: {over}")
@@ -82,22 +87,45 @@ def code_of(col: Column, table: dict[str, int], unseen: int | None = None, fill_
 
 @dataclass
 class LabelEncoderModel:
-    """Codes 0..n-1 in code-point order of the fitted values; an unseen value gets n."""
+    """Codes 0..n-1 in code-point order of the fitted values; an unseen value gets n.
+
+    ``tables`` holds (value, code) and n for columns with too many values for the driver; they are joined by value.
+    """
 
     vocab: dict[str, list[str]]
+    tables: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
 
     @property
     def codes(self) -> dict[str, dict[str, int]]:
         return {c: {v: i for i, v in enumerate(vals)} for c, vals in self.vocab.items()}
 
     def transform(self, df: DataFrame) -> DataFrame:
-        codes = self.codes
-        return df.select([code_of(F.col(f), codes[f]).alias(f) if f in codes else F.col(f) for f in df.columns])
+        made = {c: code_of(F.col(c), table) for c, table in self.codes.items()}
+        out = df
+        for i, (c, (table, n)) in enumerate(self.tables.items()):
+            if c in df.columns:
+                named = table.toDF(f"__value_{i}", f"__code_{i}")
+                out = out.join(named, F.coalesce(F.col(c), F.lit(MISSING_TEXT)) == F.col(f"__value_{i}"), "left")
+                made[c] = F.coalesce(F.col(f"__code_{i}"), F.lit(n)).cast("int")
+        return out.select([made[f].alias(f) if f in made else F.col(f) for f in df.columns])
 
 
 def fit_label_encoder(df: DataFrame, columns: Sequence[str] | None = None, cap: int = VOCAB_CAP) -> LabelEncoderModel:
+    """Fit the codes of string columns; those of a column with more than ``cap`` values stay in a table."""
     cols = list(columns) if columns is not None else string_fields(df)
-    return LabelEncoderModel(fit_vocabulary(df, cols, cap))
+    if not cols:
+        return LabelEncoderModel({})
+    distinct, sizes = distinct_values(df, cols)
+    vocab: dict[str, list[str]] = {c: [] for c in cols if sizes.get(c, 0) <= cap}
+    for r in distinct.where(F.col("c").isin(list(vocab))).collect():
+        vocab[r["c"]].append(r["v"])
+    tables = {}
+    for c in cols:
+        if c not in vocab:
+            # Numbered per sorted partition, so that no task ranks all values.
+            ordered = distinct.where(F.col("c") == c).select("v").sort("v").rdd.zipWithIndex()
+            tables[c] = (df.sparkSession.createDataFrame(ordered.map(lambda x: (x[0][0], x[1])), "value string, code long"), sizes[c])
+    return LabelEncoderModel({c: sorted(v) for c, v in vocab.items()}, tables)
 
 
 @dataclass

@@ -69,7 +69,7 @@ def previous_label_code_agg(spark: SparkSession, root: str) -> DataFrame:
     prev = _t(spark, root, "previous_application")
     cols = string_fields(prev)
     encoder = clean.fit_label_encoder(prev, cols)
-    return agg.agg_label_codes(prev, KEY, "previous", encoder.codes)
+    return agg.agg_label_codes(encoder.transform(prev), KEY, "previous", cols)
 
 
 def bureau_balance_two_level(spark: SparkSession, root: str) -> DataFrame:
