@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import encoding, license_scan, main_text, near_duplicates, packing, quality, repeats, token_counts, top_matches, toxicity
+from foldwise.llm import encoding, license_scan, main_text, near_duplicates, packing, quality, repeats, token_counts, top_matches, toxicity, warc, whitening
+from foldwise.session import new_work_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +91,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Documents that are a known licence text, and lines in documents that are a known licence notice."""
     return license_scan.find_licenses(table(spark, root, "documents"), license_scan.known_licenses(spark))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four leading components of the distinct ones, each with variance 1."""
+    rows = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), top_matches.quantize("embedding").alias("vector"))
+    return whitening.whiten(rows, whitening.fit_whitening(rows, k=4)).withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Size, digest and record type of every web page, read back from the WARC archives that it was written to."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_warc(table(spark, root, "pages"), folder)
+    return warc.read_warc(spark, folder).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to_page").cast("long").alias("refers_to"))
