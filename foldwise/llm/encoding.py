@@ -26,8 +26,8 @@ from foldwise.llm.words import slices
 
 #: The split pattern of the public byte-level vocabularies: merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct text parts that a task remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Bytes of text parts and their ids that a task remembers before it starts afresh, and what Python adds to each part.
+REMEMBERED, OVERHEAD = 64 << 20, 180
 #: Pieces of up to so many bytes are merged many at a time, so many together.
 SHORT, TOGETHER = 64, 8192
 _NONE = 1 << 40
@@ -44,6 +44,7 @@ class PartCache:
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
         self.known: dict[str, bytes | None] = {}
+        self.size = 0
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts; a null text has none."""
@@ -51,13 +52,14 @@ class PartCache:
         for cut in parts:
             if cut:
                 cut[0] = " " + cut[0]  # marks the one part that has no space before it in the text
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
         missing = list(set(chain.from_iterable(parts)) - self.known.keys())
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known = {}
-            missing = list(set(chain.from_iterable(parts)))
         safe = [part for part in missing if part and not part[-1].isspace() and (part[0] == " " or not part[0].isspace())]
+        ids = self.encode([part[1:] if part[0] == " " else " " + part for part in safe])
         self.known.update(dict.fromkeys(missing))
-        self.known.update(zip(safe, self.encode([part[1:] if part[0] == " " else " " + part for part in safe])))
+        self.known.update(zip(safe, ids))
+        self.size += OVERHEAD * len(missing) + sum(map(len, missing)) + sum(map(len, ids))
         out = []
         for text, cut in zip(texts, parts):
             try:
@@ -241,22 +243,29 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(key, ids): the token ids of every whole text.
+def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN,
+                 decode: bool = False) -> DataFrame:
+    """(key, ids): the token ids of every whole text; with ``decode`` also ``decoded``, the bytes that the ids stand for.
 
-    Null and empty texts give an empty list; repeated rows each give a row; other columns are left out.
+    Null and empty texts give an empty list; repeated rows each give a row; other columns are left out. Decoding here saves a
+    second Python process a task.
     """
     name = ship_file(docs, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _bpe_cache(name, pattern)
         for batch in slices(batches, "text"):
-            ids = id_lists(cache.texts(batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
+            encoded = cache.texts(batch.column(1).to_pylist())
+            columns = [batch.column(0), id_lists(encoded)]
+            if decode:
+                tokens = _token_bytes(name)
+                columns.append(pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in encoded], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "decoded"][: len(columns)])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(run, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>" + (", decoded binary" if decode else "")
+    return source.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:

@@ -47,7 +47,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = encoding.decode_ids(encoding.encode_texts(table(spark, root, "documents"), ranks), ranks)
+    encoded = encoding.encode_texts(table(spark, root, "documents"), ranks, decode=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
