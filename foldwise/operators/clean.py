@@ -9,14 +9,17 @@ single projection, so train and test get identical codes and fills.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import INTEGRAL, FRACTIONAL, string_fields, portable_hash
+from foldwise.operators.ranks import total_before
 
 MISSING_TEXT = "NA"
 VOCAB_CAP = 10_000
@@ -29,30 +32,29 @@ def safe_name(name: str) -> str:
 
 def fill_defaults(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     """Fill nulls by type: integers 0, floating 0.0, strings ``'NA'``; ``skip`` is untouched."""
-    skipped = set(skip)
-    cols = []
+    defaults = [(INTEGRAL, "0"), (FRACTIONAL, "0"), ((T.StringType,), f"'{MISSING_TEXT}'")]
+    out = []
     for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name in skipped:
-            cols.append(c)
-        elif isinstance(f.dataType, INTEGRAL):
-            cols.append(F.coalesce(c, F.lit(0).cast(f.dataType)).alias(f.name))
-        elif isinstance(f.dataType, FRACTIONAL):
-            cols.append(F.coalesce(c, F.lit(0.0).cast(f.dataType)).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(F.coalesce(c, F.lit(MISSING_TEXT)).alias(f.name))
-        else:
-            cols.append(c)
-    return df.select(cols)
+        name = "`" + f.name.replace("`", "``") + "`"
+        fill = None if f.name in skip else next((value for kinds, value in defaults if isinstance(f.dataType, kinds)), None)
+        out.append(name if fill is None else f"COALESCE({name}, CAST({fill} AS {f.dataType.simpleString()})) AS {name}")
+    return df.selectExpr(*out)
+
 
+def distinct_values(df: DataFrame, columns: Sequence[str], fill_missing: bool = True, up_to: int = 0) -> tuple[DataFrame | list, dict[str, int]]:
+    """(c, v) for the distinct values v of each string column c, and how many each column has.
 
-def distinct_values(df: DataFrame, columns: Sequence[str], fill_missing: bool = True) -> tuple[DataFrame, dict[str, int]]:
-    """(c, v) for the distinct values v of each string column c, and how many each column has."""
+    If there are no more than ``up_to`` in all columns together, they come as a list, in one job.
+    """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), (F.coalesce(F.col(c), F.lit(MISSING_TEXT)) if fill_missing else F.col(c)).alias("v"))
         for c in columns
     ]))
     distinct = df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
+    if up_to:
+        first = distinct.limit(up_to + 1).collect()
+        if len(first) <= up_to:
+            return first, Counter(row.c for row in first)
     return distinct, {r["c"]: r["n"] for r in distinct.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
@@ -75,57 +77,83 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str], cap: int = VOCAB_CAP,
     return {c: sorted(v) for c, v in vocab.items()}
 
 
-def code_of(col: Column, table: dict[str, int], unseen: int | None = None, fill_missing: bool = True) -> Column:
-    """Look a value up in a code table; unseen values get ``unseen`` (default: the table size)."""
-    if not table:
-        return F.lit(0 if unseen is None else unseen).cast("int")
-    mapping = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
-    value = F.coalesce(col, F.lit(MISSING_TEXT)) if fill_missing else col
-    default = len(table) if unseen is None else unseen
-    return F.coalesce(F.try_element_at(mapping, value), F.lit(default)).cast("int")
+CODES = "column_name string, value string, code long"
 
 
 @dataclass
 class LabelEncoderModel:
     """Codes 0..n-1 in code-point order of the fitted values; an unseen value gets n.
 
-    ``tables`` holds (value, code) and n for columns with too many values for the driver; they are joined by value.
+    ``vocab`` holds the sorted values of each column. ``tables`` holds (value, code) and n for columns with too many values for
+    the driver; they are joined by value. Nulls are looked up as ``'NA'``.
     """
 
     vocab: dict[str, list[str]]
     tables: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
 
-    @property
-    def codes(self) -> dict[str, dict[str, int]]:
-        return {c: {v: i for i, v in enumerate(vals)} for c, vals in self.vocab.items()}
-
     def transform(self, df: DataFrame) -> DataFrame:
-        made = {c: code_of(F.col(c), table) for c, table in self.codes.items()}
-        out = df
-        for i, (c, (table, n)) in enumerate(self.tables.items()):
-            if c in df.columns:
-                named = table.toDF(f"__value_{i}", f"__code_{i}")
-                out = out.join(named, F.coalesce(F.col(c), F.lit(MISSING_TEXT)) == F.col(f"__value_{i}"), "left")
-                made[c] = F.coalesce(F.col(f"__code_{i}"), F.lit(n)).cast("int")
-        return out.select([made[f].alias(f) if f in made else F.col(f) for f in df.columns])
-
+        out, made = df, {}
+        for i, c in enumerate(name for name in (*self.vocab, *self.tables) if name in df.columns):
+            text, code = f"__text_{i}", f"__code_{i}"
+            out = out.withColumn(text, F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
+            if c in self.tables:
+                table, n = self.tables[c]
+                out = out.join(table.toDF(f"__value_{i}", code), F.col(text) == F.col(f"__value_{i}"), "left")
+            elif self.vocab[c]:
+                n = len(self.vocab[c])
+                out = StringIndexerModel.from_labels(self.vocab[c], text, code, handleInvalid="keep").transform(out)
+            else:
+                n, out = 0, out.withColumn(code, F.lit(0))
+            made[c] = F.coalesce(F.col(code), F.lit(n)).cast("int").alias(c)
+        return out.select([made.get(name, F.col(name)) for name in df.columns])
+
+    def codes(self, spark: SparkSession) -> DataFrame:
+        """(column_name, value, code) of every fitted value."""
+        rows = [(c, value, i) for c, values in self.vocab.items() for i, value in enumerate(values)]
+        out = spark.createDataFrame(rows, CODES)
+        for c, (table, _) in self.tables.items():
+            out = out.unionByName(table.select(F.lit(c).alias("column_name"), "value", "code"))
+        return out
 
-def fit_label_encoder(df: DataFrame, columns: Sequence[str] | None = None, cap: int = VOCAB_CAP) -> LabelEncoderModel:
+    @property
+    def sizes(self) -> dict[str, int]:
+        return {c: len(values) for c, values in self.vocab.items()} | {c: n for c, (_, n) in self.tables.items()}
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.codes(spark).write.parquet(f"{path}/codes")
+        spark.createDataFrame(list(self.sizes.items()), "column_name string, size long").coalesce(1).write.json(f"{path}/sizes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LabelEncoderModel":
+        codes = spark.read.schema(CODES).parquet(f"{path}/codes")
+        sizes = dict(map(tuple, spark.read.schema("column_name string, size long").json(f"{path}/sizes").collect()))
+        vocab: dict[str, list[str]] = {c: [] for c, n in sizes.items() if n <= VOCAB_CAP}
+        for row in codes.where(F.col("column_name").isin(list(vocab))).orderBy("column_name", "code").collect():
+            vocab[row.column_name].append(row.value)
+        if any(len(values) != sizes[c] for c, values in vocab.items()):
+            raise ValueError(f"{path}: the saved codes are incomplete")
+        return cls(vocab, {c: (codes.where(F.col("column_name") == c).select("value", "code"), n) for c, n in sizes.items() if c not in vocab})
+
+
+def fit_label_encoder(df: DataFrame, columns: Sequence[str] | None = None, cap: int = VOCAB_CAP, fill_missing: bool = True) -> LabelEncoderModel:
     """Fit the codes of string columns; those of a column with more than ``cap`` values stay in a table."""
     cols = list(columns) if columns is not None else string_fields(df)
     if not cols:
         return LabelEncoderModel({})
-    distinct, sizes = distinct_values(df, cols)
+    distinct, sizes = distinct_values(df, cols, fill_missing, up_to=cap)
     vocab: dict[str, list[str]] = {c: [] for c in cols if sizes.get(c, 0) <= cap}
-    for r in distinct.where(F.col("c").isin(list(vocab))).collect():
-        vocab[r["c"]].append(r["v"])
+    if isinstance(distinct, list):
+        small = distinct
+    else:
+        small = distinct.where(F.col("c").isin(list(vocab))).collect()
+    for c, value in small:
+        vocab[c].append(value)
     tables = {}
     for c in cols:
         if c not in vocab:
-            # Numbered per sorted partition, so that no task ranks all values.
-            ordered = distinct.where(F.col("c") == c).select("v").sort("v").rdd.zipWithIndex()
-            tables[c] = (df.sparkSession.createDataFrame(ordered.map(lambda x: (x[0][0], x[1])), "value string, code long"), sizes[c])
-    return LabelEncoderModel({c: sorted(v) for c, v in vocab.items()}, tables)
+            numbered = total_before(distinct.where(F.col("c") == c).select(F.col("v").alias("value")), ["value"], out="code")
+            tables[c] = (numbered, sizes[c])
+    return LabelEncoderModel({c: sorted(values) for c, values in vocab.items()}, tables)
 
 
 @dataclass
@@ -251,7 +279,7 @@ def random_band_fill(df: DataFrame, col: str, seed: int) -> int:
 
 
 __all__ = [
-    "fill_defaults", "fit_vocabulary", "code_of", "LabelEncoderModel", "fit_label_encoder", "OneHotModel",
+    "fill_defaults", "fit_vocabulary", "LabelEncoderModel", "fit_label_encoder", "OneHotModel",
     "fit_one_hot", "impute_constant", "fit_means", "fit_medians", "apply_fills", "StandardizeModel",
     "fit_standardize", "flag_sentinel", "map_values", "random_band_fill", "safe_name", "portable_hash",
 ]

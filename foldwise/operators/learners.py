@@ -28,12 +28,12 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from foldwise.functions.columns import portable_hash
+from foldwise.operators.saved import ComposedModel
 from foldwise.session import ensure_checkpoint_dir
 
 FEATURES = "features"
@@ -74,10 +74,12 @@ def cross_fit(
 
     ``train`` and ``test`` already carry the ``features`` vector. ``output`` maps a
     scored frame to the prediction columns to keep. Held-out predictions come back with
-    their fold; test predictions with the fold of the model that made them.
+    their fold; test predictions with the fold of the model that made them. Both are
+    checkpointed, so that the frames persisted here can be released.
     """
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    tcached = test.persist(StorageLevel.MEMORY_AND_DISK) if test is not None else None
+    ensure_checkpoint_dir(train.sparkSession)
+    held_here = [df for df in (train, test) if df is not None and not (df.storageLevel.useMemory or df.storageLevel.useDisk)]
+    cached, tcached = train.persist(StorageLevel.MEMORY_AND_DISK), None if test is None else test.persist(StorageLevel.MEMORY_AND_DISK)
     oof_parts, test_parts = [], []
     keep = list(keep)
     tkeep = list(test_keep) if test_keep is not None else [c for c in keep if c != label and c != fold_col]
@@ -89,30 +91,13 @@ def cross_fit(
         if tcached is not None:
             scored = model.transform(tcached)
             test_parts.append(scored.select(*tkeep, F.lit(f).alias(fold_col), *output(scored)))
-    oof = _union(oof_parts)
-    tst = _union(test_parts) if test_parts else None
+    oof = _union(oof_parts).checkpoint()
+    tst = _union(test_parts).checkpoint() if test_parts else None
+    for df in held_here:
+        df.unpersist()
     return CrossFitResult(oof, tst, models)
 
 
-def save_model(model, path: str) -> None:
-    """Save an MLlib model, or one of this module's composite models, under ``path``."""
-    if hasattr(model, "write"):
-        model.write().overwrite().save(path)
-    else:
-        model.save(path)
-
-
-def load_model(spark: SparkSession, path: str):
-    """An MLlib model of any class that ``save_model`` wrote."""
-    return DefaultParamsReader.loadParamsInstance(path, spark)
-
-
-def score_with_saved(rows: DataFrame, key: str, paths: Sequence[str]) -> DataFrame:
-    """(key, prob): the mean positive probability that saved classifiers give to each key, without training."""
-    scored = [load_model(rows.sparkSession, path).transform(rows).select(key, positive_probability().alias("prob")) for path in paths]
-    return _union(scored).groupBy(key).agg(F.avg("prob").alias("prob"))
-
-
 def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
     """Run independent fits from several driver threads, results in input order.
 
@@ -216,13 +201,21 @@ class FourierMap:
         return array_to_vector(proj)
 
 
-@dataclass
-class KernelModel:
-    scaler: object
-    fourier: FourierMap
-    model: object
+class KernelModel(ComposedModel):
+    """A linear model on the Fourier features of standardized inputs."""
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def __init__(self, scaler, fourier: FourierMap, model) -> None:
+        super().__init__()
+        self.scaler, self.fourier, self.model = scaler, fourier, model
+
+    def parts(self) -> tuple[dict[str, object], list]:
+        return {"weights": self.fourier.weights, "offsets": self.fourier.offsets}, [self.scaler, self.model]
+
+    @classmethod
+    def of_parts(cls, values: dict[str, object], models: list) -> "KernelModel":
+        return cls(models[0], FourierMap(values["weights"], values["offsets"]), models[1])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         s = self.scaler.transform(df)
         z = s.withColumn("__rff", self.fourier.column(F.col("__scaled")))
         return self.model.transform(z)
@@ -275,12 +268,21 @@ def poisson_weight(u: Column) -> Column:
     return expr.otherwise(F.lit(12.0))
 
 
-@dataclass
-class BaggedModel:
-    members: list[tuple[list[int], object]]
-    task: str
+class BaggedModel(ComposedModel):
+    """The mean of trees, each on its own features."""
+
+    def __init__(self, members: list[tuple[list[int], object]], task: str) -> None:
+        super().__init__()
+        self.members, self.task = members, task
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def parts(self) -> tuple[dict[str, object], list]:
+        return {"task": self.task, "indices": [indices for indices, _ in self.members]}, [model for _, model in self.members]
+
+    @classmethod
+    def of_parts(cls, values: dict[str, object], models: list) -> "BaggedModel":
+        return cls(list(zip(values["indices"], models)), values["task"])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         out = df
         cols = []
         for i, (idx, model) in enumerate(self.members):
@@ -336,19 +338,25 @@ class BaggingLearner:
 
 # ---------------------------------------------------------------- AdaBoost
 
-@dataclass
-class AdaBoostClassifierModel:
-    members: list[tuple[float, object]]
-
-    def save(self, path: str) -> None:
-        """Each member tree as an MLlib model folder, and the member weights as a one-file table."""
-        spark = SparkSession.getActiveSession()
-        for i, (_, model) in enumerate(self.members):
-            model.write().overwrite().save(f"{path}/tree-{i}")
-        weights = spark.createDataFrame([(i, float(a)) for i, (a, _) in enumerate(self.members)], "member int, alpha double")
-        weights.coalesce(1).write.mode("overwrite").json(f"{path}/alphas")
-
-    def transform(self, df: DataFrame) -> DataFrame:
+class WeightedTrees(ComposedModel):
+    """Trees with a weight each."""
+
+    def __init__(self, members: list[tuple[float, object]]) -> None:
+        super().__init__()
+        self.members = members
+
+    def parts(self) -> tuple[dict[str, object], list]:
+        return {"weights": [weight for weight, _ in self.members]}, [model for _, model in self.members]
+
+    @classmethod
+    def of_parts(cls, values: dict[str, object], models: list) -> "WeightedTrees":
+        return cls(list(zip(values["weights"], models)))
+
+
+class AdaBoostClassifierModel(WeightedTrees):
+    """The weighted vote of the trees."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         out = df
         score = F.lit(0.0)
         total = sum(a for a, _ in self.members) or 1.0
@@ -405,11 +413,10 @@ class AdaBoostClassifier:
         return AdaBoostClassifierModel(members)
 
 
-@dataclass
-class AdaBoostRegressorModel:
-    members: list[tuple[float, object]]
+class AdaBoostRegressorModel(WeightedTrees):
+    """The weighted median of the trees' predictions."""
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def _transform(self, df: DataFrame) -> DataFrame:
         out = df
         pairs = []
         for i, (wt, model) in enumerate(self.members):

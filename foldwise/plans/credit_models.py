@@ -8,23 +8,29 @@ portable hash of the applicant key, so every job here sees the same folds.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import learners as L
 from foldwise.operators.folds import stratified_kfold
 from foldwise.operators.metrics import accuracy, roc_auc
-from foldwise.plans.credit import KEY, application_fill_encode
-from foldwise.plans.credit_mart import build_feature_mart, feature_columns
-from foldwise.session import ensure_checkpoint_dir, new_work_dir
+from foldwise.operators.saved import load_fold_models, save_fold_models, score_folds
+from foldwise.plans import credit_mart
+from foldwise.plans.credit import KEY, applicants, application_fill_encode
+from foldwise.session import checkpoint_root, ensure_checkpoint_dir, new_work_dir
 from foldwise.sources.sinks import write_csv
 from foldwise.sources.tables import read_table
 
@@ -41,7 +47,7 @@ def credit_stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _prepared(table: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Training rows with folds and features, and test rows with features."""
+    """Training rows with folds and features, and test rows with features, of the applicant columns alone."""
     feats = [c for c in table.columns if c not in (KEY, LABEL, "split")]
     train = table.where(F.col("split") == "train")
     train = stratified_kfold(train, [KEY], LABEL, K, SEED)
@@ -79,41 +85,103 @@ def default_model() -> RandomForestClassifier:
                                   featureSubsetStrategy="onethird", seed=SEED)
 
 
-def fit_default_models(spark: SparkSession, root: str):
-    mart = build_feature_mart(spark, root)
-    tr, te, feats = _prepared(mart)
-    result = L.cross_fit(tr, [KEY, LABEL, "fold"], "label", default_model, K, L.classifier_output, test=te, test_keep=[KEY])
-    return result, feats
+def mart_features(mart: DataFrame, values: credit_mart.MartValues) -> tuple[DataFrame, list[str]]:
+    """Key, label, fold and one feature vector of every applicant, and the names of the vector's places."""
+    dense = [c for c in mart.columns if c not in credit_mart.BESIDE and c != credit_mart.CATEGORIES]
+    names = dense + credit_mart.category_names(values)
+    sized = VectorSizeHint(inputCol=credit_mart.CATEGORIES, size=len(names) - len(dense), handleInvalid="optimistic").transform(mart)
+    rows = VectorAssembler(inputCols=[*dense, credit_mart.CATEGORIES], outputCol=L.FEATURES, handleInvalid="keep").transform(sized)
+    return rows.select(*[c for c in credit_mart.BESIDE if c in mart.columns], L.FEATURES), names
+
+
+@dataclass
+class DefaultModels:
+    """The default model of every fold, what its features were fitted with, and its out-of-fold predictions."""
+
+    models: list
+    values: credit_mart.MartValues
+    features: list[str]
+    oof: DataFrame
+    test: DataFrame
+
+
+def fit_default_models(spark: SparkSession, root: str) -> DefaultModels:
+    """Folds join the narrow applicant rows, before the mart grows wide."""
+    values = credit_mart.fit_values(spark, root)
+    apps = applicants(spark, root).join(credit_stratified_folds(spark, root), KEY, "left")
+    rows, names = mart_features(credit_mart.build_feature_mart(spark, root, apps, values), values)
+    train = rows.where("split = 'train'").withColumn("label", F.col(LABEL).cast("double"))
+    result = L.cross_fit(train.drop("split"), [KEY, LABEL, "fold"], "label", default_model, K, L.classifier_output)
+    return DefaultModels(result.models, values, names, result.oof, rows.where("split = 'test'").select(KEY, L.FEATURES))
+
+
+_RUNS = "path string, saved_at timestamp"
+
+
+def saved_runs(spark: SparkSession, root: str) -> str:
+    """Folder that lists the saved default models for the tables in ``root``."""
+    return f"{checkpoint_root(spark)}/credit-default-models/{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def latest_default_models(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest saved default models, None if there are none yet."""
+    try:
+        runs = spark.read.schema(_RUNS).json(saved_runs(spark, root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = runs.orderBy(F.desc("saved_at"), "path").first()
+    return newest and newest.path
 
 
 def credit_default_cv_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Mean of the 4 fold models' default probabilities for every test applicant; writes the submission.
 
-    Out-of-fold accuracy and ROC AUC are logged, the fold models are saved for later
+    Out-of-fold accuracy and ROC AUC are logged. The fold models are saved with all that their features need, for later
     scoring, and the submission is written as CSV with a header.
     """
-    result, _ = fit_default_models(spark, root)
-    report("credit_default_cv", **oof_scores(result.oof))
+    fitted = fit_default_models(spark, root)
+    report("credit_default_cv", **oof_scores(fitted.oof))
     work = new_work_dir(spark, "credit-default")
-    for f, model in enumerate(result.models):
-        model.write().overwrite().save(f"{work}/model-fold-{f}")
-    sub = result.test.groupBy(KEY).agg(F.avg("prob").alias(LABEL))
+    fitted.values.save(spark, f"{work}/values")
+    save_fold_models(spark, fitted.models, f"{work}/models")
+    # The run is listed once all of it is saved, so that no one finds half of it.
+    spark.createDataFrame([(work, datetime.now(UTC))], _RUNS).coalesce(1).write.mode("append").json(saved_runs(spark, root))
+    sub = score_folds(fitted.models, fitted.test, KEY).select(KEY, F.col("prob").alias(LABEL)).checkpoint()
     write_csv(sub, f"{work}/submission")
     return sub
 
 
+def score_saved_models(spark: SparkSession, root: str, apps: DataFrame, path: str) -> DataFrame:
+    """(sk_id_curr, fold_probs, target) of applicants by the models and fitted values saved in ``path``; nothing is fitted.
+
+    ``apps`` has the columns of an applicant table. Each applicant is scored alone; unknown text values get a score too.
+    """
+    values = credit_mart.MartValues.load(spark, f"{path}/values")
+    models = load_fold_models(spark, f"{path}/models")
+    rows, _ = mart_features(credit_mart.build_feature_mart(spark, root, apps, values), values)
+    return score_folds(models, rows, KEY).select(KEY, "fold_probs", F.col("prob").alias(LABEL))
+
+
+def credit_score_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Default probabilities of all test applicants by the newest saved fold models, which are made first if there are none."""
+    path = latest_default_models(spark, root)
+    if path is None:
+        credit_default_cv_predictions(spark, root)
+        path = latest_default_models(spark, root)
+    ensure_checkpoint_dir(spark)
+    scored = score_saved_models(spark, root, read_table(spark, root, "application_test"), path).checkpoint()
+    write_csv(scored.select(KEY, LABEL), f"{new_work_dir(spark, 'credit-scores')}/submission")
+    return scored
+
+
 def credit_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Feature-mart columns ranked by the fold models' normalized importances, averaged."""
-    result, feats = fit_default_models(spark, root)
-    rows = []
-    for model in result.models:
-        imp = model.featureImportances.toArray()
-        total = imp.sum() or 1.0
-        rows.append(imp / total)
-    mean = np.mean(rows, axis=0)
-    table = spark.createDataFrame([(feats[i], float(mean[i])) for i in range(len(feats))], "feature string, importance double")
-    from pyspark.sql import Window
-
+    fitted = fit_default_models(spark, root)
+    shares = [model.featureImportances.toArray() for model in fitted.models]
+    mean = np.mean([share / (share.sum() or 1.0) for share in shares], axis=0)
+    table = spark.createDataFrame(list(zip(fitted.features, mean.tolist())), "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return table.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -194,7 +262,7 @@ def grid_search_classifier(spark: SparkSession, root: str) -> DataFrame:
     best = rows[order[0]]
     refit = L.gradient_boosted(max_iter=20, max_depth=best[0], step=best[1], seed=SEED).fit(tr)
     work = new_work_dir(spark, "grid-search")
-    refit.write().overwrite().save(f"{work}/best-model")
+    refit.save(f"{work}/best-model")
     out = [(d, r, a, ranks[i]) for i, (d, r, a) in enumerate(rows)]
     return spark.createDataFrame(out, "max_depth int, learning_rate double, accuracy double, rank int")
 
@@ -227,7 +295,7 @@ def random_search_tuning(spark: SparkSession, root: str, n_trials: int = 8, seed
     best = min(trials, key=lambda x: (-x[2], x[0]))
     model = _from_params(best[1]).fit(tr)
     work = new_work_dir(spark, "random-search")
-    model.write().overwrite().save(f"{work}/best-model")
+    model.save(f"{work}/best-model")
     rows = [(t, {k: str(v) for k, v in p.items()}, acc, t == best[0]) for t, p, acc in trials]
     return spark.createDataFrame(rows, "trial int, params map<string,string>, accuracy double, best boolean")
 
@@ -330,11 +398,11 @@ def stack_refit_classifier(spark: SparkSession, root: str) -> DataFrame:
     report("stack_refit", stack_auc=roc_auc(stack_cv.oof, LABEL, "prob").first()["auc"], **member_auc)
     final = LogisticRegression(labelCol="label").fit(meta)
     work = new_work_dir(spark, "stack-refit")
-    final.write().overwrite().save(f"{work}/final")
+    final.save(f"{work}/final")
     refitted = {}
     for name, make in members.items():
         m = make().fit(tr)
-        L.save_model(m, f"{work}/member-{name}")
+        m.save(f"{work}/member-{name}")
         refitted[name] = m
     scored = None
     for name, m in refitted.items():

@@ -25,17 +25,6 @@ def test_search_points_cross_fit_inside_their_threads(spark):
     assert found == [120, 120, 120]
 
 
-def test_saved_fold_models_score_as_before(spark, tmp_path):
-    data = _labelled(spark)
-    models = _cross(data, 0.1).models
-    paths = [f"{tmp_path}/fold-{i}" for i in range(len(models))]
-    for model, path in zip(models, paths):
-        L.save_model(model, path)
-    scored = {r["id"]: r["prob"] for r in L.score_with_saved(data, "id", paths).collect()}
-    expected = [[r["probability"][1] for r in model.transform(data).orderBy("id").collect()] for model in models]
-    assert np.allclose([scored[i] for i in range(120)], np.mean(expected, axis=0))
-
-
 def test_neighbours_equal_brute_force_despite_outliers(spark):
     rng = np.random.default_rng(3)
     points, asked = rng.normal(size=(400, 2)).round(2), rng.normal(size=(60, 2)).round(2)
