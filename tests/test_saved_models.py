@@ -98,6 +98,7 @@ def test_the_mart_counts_every_bureau_value(spark, many_values):
         want = {}
         for column in ("credit_active", "credit_currency", "credit_type"):
             for value, n in own[column].value_counts().items():
+                value = int(value[5:]) if column == "credit_type" else value  # named by code, as there are so many
                 want |= {f"bureau_{column}_{value}_count": n, f"bureau_{column}_{value}_share": n / len(own)}
         vector = row.bureau_categories
         assert vector.size == len(names) and row.bureau_rows == len(own)
