@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from foldwise.operators.columns import select_by_type as _select_by_type
 from foldwise.operators.columns import union_splits as _union_splits
 from foldwise.session import checkpoint_root, new_work_dir
 from foldwise.sources.cache import cached_table
+from foldwise.sources.csv import read_csv
 from foldwise.sources.sinks import write_quarantine
 from foldwise.sources.tables import CREDIT_KEYS, CREDIT_PARENT_COLUMN, CREDIT_SCHEMAS, read_declared, read_table, table_path
 
@@ -327,6 +329,31 @@ def credit_load_validate(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, null_key_rows bigint, repeated_rows bigint, orphan_rows bigint")
 
 
+def table_contents(df: DataFrame, name: str) -> DataFrame:
+    """One row per column: its type, rows, nulls, and the sum of its numbers or the characters of its texts."""
+    columns = []
+    for f in df.schema.fields:
+        size = F.char_length(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        columns.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                F.count("*").alias("row_count"), F.count_if(F.col(f.name).isNull()).alias("null_count"),
+                                F.sum(size.cast("double")).alias("total")))
+    return df.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+
+def import_credit_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the eight credit tables from ``<folder>/<table>.csv`` into typed tables, and report what each column holds.
+
+    Numbers that do not fit their declared type stop the import. The tables are written to a new work folder and
+    the report is read from them.
+    """
+    out = new_work_dir(spark, "credit-tables")
+    reports = []
+    for name, schema in CREDIT_SCHEMAS.items():
+        read_csv(spark, f"{folder}/{name}.csv", schema).write.parquet(table_path(out, name))
+        reports.append(table_contents(read_table(spark, out, name), name))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def cached_columnar_copy(spark: SparkSession, root: str) -> DataFrame:
     """The instalment payments table read through a reusable, commit-checked columnar copy."""
     source = table_path(root, "installments_payments")

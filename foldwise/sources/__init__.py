@@ -1,6 +1,7 @@
 """Table sources and sinks: Parquet and CSV scans, declared schemas, columnar caches, writers."""
 
-from foldwise.sources.tables import read_table, read_declared, read_csv, CREDIT_SCHEMAS, CREDIT_KEYS
+from foldwise.sources.tables import read_table, read_declared, CREDIT_SCHEMAS, CREDIT_KEYS
+from foldwise.sources.csv import read_csv
 from foldwise.sources.cache import cached_table
 from foldwise.sources.sinks import write_csv, write_parquet, write_quarantine
 

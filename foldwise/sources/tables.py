@@ -105,16 +105,14 @@ CREDIT_PARENT_COLUMN: dict[str, str] = {
 }
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read ``path`` with a declared schema, never inferring types.
 
     Columns are matched by name. A declared column that the files lack is an error,
     as is a file column whose type cannot be read as the declared type; extra
     columns in the files are dropped by the projection.
     """
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
-    found = spark.read.format(fmt).load(path)
+    found = spark.read.parquet(path)
     present = {f.name.lower(): f for f in found.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
@@ -131,21 +129,3 @@ def _widens(got: T.DataType, want: T.DataType) -> bool:
     idx = {cls: i for i, cls in enumerate(order)}
     g, w = type(got), type(want)
     return g in idx and w in idx and idx[g] <= idx[w]
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header; empty and ``NA`` cells are missing, NaN becomes NULL."""
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None)
-    df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
-    return nan_to_null(df)
-
-
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn floating NaN into NULL so aggregates skip it, as missing values should be."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(cols)
