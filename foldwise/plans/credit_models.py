@@ -106,9 +106,10 @@ class DefaultModels:
 
 
 def fit_default_models(spark: SparkSession, root: str) -> DefaultModels:
-    """Folds join the narrow applicant rows, before the mart grows wide."""
+    """Folds join the narrow applicant rows, which are checkpointed before the mart grows wide."""
+    ensure_checkpoint_dir(spark)
     values = credit_mart.fit_values(spark, root)
-    apps = applicants(spark, root).join(credit_stratified_folds(spark, root), KEY, "left")
+    apps = applicants(spark, root).join(credit_stratified_folds(spark, root), KEY, "left").checkpoint()
     rows, names = mart_features(credit_mart.build_feature_mart(spark, root, apps, values), values)
     train = rows.where("split = 'train'").withColumn("label", F.col(LABEL).cast("double"))
     result = L.cross_fit(train.drop("split"), [KEY, LABEL, "fold"], "label", default_model, K, L.classifier_output)
