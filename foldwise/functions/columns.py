@@ -12,6 +12,11 @@ INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL reads it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_numeric_type(dt: T.DataType) -> bool:
     """Integer and floating types count as numeric; booleans do not."""
     return isinstance(dt, INTEGRAL + FRACTIONAL)

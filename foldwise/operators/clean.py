@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import INTEGRAL, FRACTIONAL, string_fields, portable_hash
+from foldwise.functions.columns import INTEGRAL, FRACTIONAL, portable_hash, quoted, string_fields
 from foldwise.operators.ranks import total_before
 
 MISSING_TEXT = "NA"
@@ -35,7 +35,7 @@ def fill_defaults(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     defaults = [(INTEGRAL, "0"), (FRACTIONAL, "0"), ((T.StringType,), f"'{MISSING_TEXT}'")]
     out = []
     for f in df.schema.fields:
-        name = "`" + f.name.replace("`", "``") + "`"
+        name = quoted(f.name)
         fill = None if f.name in skip else next((value for kinds, value in defaults if isinstance(f.dataType, kinds)), None)
         out.append(name if fill is None else f"COALESCE({name}, CAST({fill} AS {f.dataType.simpleString()})) AS {name}")
     return df.selectExpr(*out)
@@ -47,7 +47,7 @@ def distinct_values(df: DataFrame, columns: Sequence[str], fill_missing: bool =
     If there are no more than ``up_to`` in all columns together, they come as a list, in one job.
     """
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), (F.coalesce(F.col(c), F.lit(MISSING_TEXT)) if fill_missing else F.col(c)).alias("v"))
+        F.struct(F.lit(c).alias("c"), (F.coalesce(F.col(quoted(c)), F.lit(MISSING_TEXT)) if fill_missing else F.col(quoted(c))).alias("v"))
         for c in columns
     ]))
     distinct = df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
@@ -95,7 +95,7 @@ class LabelEncoderModel:
         out, made = df, {}
         for i, c in enumerate(name for name in (*self.vocab, *self.tables) if name in df.columns):
             text, code = f"__text_{i}", f"__code_{i}"
-            out = out.withColumn(text, F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
+            out = out.withColumn(text, F.coalesce(F.col(quoted(c)), F.lit(MISSING_TEXT)))
             if c in self.tables:
                 table, n = self.tables[c]
                 out = out.join(table.toDF(f"__value_{i}", code), F.col(text) == F.col(f"__value_{i}"), "left")
@@ -105,7 +105,7 @@ class LabelEncoderModel:
             else:
                 n, out = 0, out.withColumn(code, F.lit(0))
             made[c] = F.coalesce(F.col(code), F.lit(n)).cast("int").alias(c)
-        return out.select([made.get(name, F.col(name)) for name in df.columns])
+        return out.select([made[name] if name in made else F.col(quoted(name)) for name in df.columns])
 
     def codes(self, spark: SparkSession) -> DataFrame:
         """(column_name, value, code) of every fitted value."""

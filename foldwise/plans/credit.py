@@ -21,6 +21,7 @@ from foldwise.operators import aggregate as agg
 from foldwise.operators import clean
 from foldwise.operators.columns import select_by_type as _select_by_type
 from foldwise.operators.columns import union_splits as _union_splits
+from foldwise.operators.preparation import fit_preparation
 from foldwise.session import checkpoint_root, new_work_dir
 from foldwise.sources.cache import cached_table
 from foldwise.sources.csv import read_csv
@@ -210,6 +211,29 @@ def application_fill_encode(spark: SparkSession, root: str) -> DataFrame:
     return coded.select(order)
 
 
+def applicant_prepared_table(spark: SparkSession, root: str) -> DataFrame:
+    """Both applicant tables ready for learning, in long form; the wide tables are written with key and target.
+
+    The family size replaces the number of children. Text becomes codes, gaps are filled (the car's age by its mean), amounts and
+    other floating numbers are standardized, and columns with one training value go. All of it is fitted on the training table.
+    """
+    work = new_work_dir(spark, "prepared-applicants")
+    tables = {}
+    for split in ("train", "test"):
+        table = _t(spark, root, f"application_{split}")
+        tables[split] = table.select("*", (F.col("cnt_children") + 1).alias("family_size")).drop("cnt_children")
+    fitted = fit_preparation(tables["train"], skip=(KEY, "target"), mean_filled=("own_car_age",))
+    fitted.save(spark, f"{work}/fitted")
+    parts = []
+    for split, table in tables.items():
+        beside = [name for name in (KEY, "target") if name in table.columns]
+        fitted.transform(table, beside).write.parquet(table_path(work, split))
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in fitted.columns]))
+        parts.append(read_table(spark, work, split).select(KEY, F.lit(split).alias("split"), cells.alias("cell")))
+    value = F.when(F.abs("cell.value") < 1e-9, 0.0).otherwise(F.col("cell.value"))
+    return parts[0].unionByName(parts[1]).select(KEY, "split", "cell.column_name", value.alias("value"))
+
+
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
     """Fill the external scores and car age of both tables with their training means."""
     cols = ["ext_source_1", "ext_source_2", "ext_source_3", "own_car_age"]
