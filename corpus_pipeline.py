@@ -14,29 +14,46 @@ from foldwise.llm.queries import TOXIC_FROM, held_out, table, vocabulary
 from foldwise.session import checkpoint_root, new_work_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with neutral names for all columns but the id and the text, so that no operator replaces them."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"own_{i}" for i, name in enumerate(docs.columns)))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return rows.select(*set_aside(docs).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score as not toxic, by examples from the labelled ones."""
     index = toxicity.fit_examples(docs, table(spark, root, "labels").where(~held_out()))
-    return toxicity.score_toxicity(docs, index).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    return restored(toxicity.score_toxicity(set_aside(docs), index).where(F.col("score") < TOXIC_FROM), docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.score_quality(docs).where("kept").select(*docs.columns)
+    return restored(quality.score_quality(set_aside(docs)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    repeated = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("_repeated", repeated)
-            .dropDuplicates(["doc_id", "_repeated"]).select(*docs.columns))
+    """One document of each near-duplicate group: the one with the smallest doc_id.
+
+    Repeated rows count once. Rows that share a doc_id, or have none, but differ in their texts all stay.
+    """
+    rows, print_ = set_aside(docs), F.xxhash64("text")
+    unclear = docs.groupBy("doc_id").agg(F.min(print_).alias("low"), F.max(print_).alias("high")).where("low != high").select("doc_id")
+    groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"))
+    dropped = groups.where(~F.col("kept")).select("doc_id").distinct().join(unclear, "doc_id", "left_anti")
+    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("print", print_).dropDuplicates(["doc_id", "print"])
+    return restored(kept, docs)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that earlier ones have; a document with nothing left goes."""
-    cleaned = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cleaned = restored(repeats.remove_repeats(set_aside(docs)).where("n_removed = 0 or n_removed < n_words"), docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
