@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +103,40 @@ def load_fold_models(spark: SparkSession, path: str) -> list:
     return models
 
 
-def score_folds(models: Sequence, rows: DataFrame, key: str) -> DataFrame:
-    """(key, fold_probs, prob): the positive probability by each classifier, in order, and their mean, in one pass over the rows."""
-    out = rows
-    for i, model in enumerate(models):
+def with_probabilities(models: Sequence, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the positive probability by each classifier, in one pass, and the names of these columns."""
+    out, names = rows, [f"__prob_{i}" for i in range(len(models))]
+    for name, model in zip(names, models):
         scored = model.transform(out)
-        made = [name for name in scored.columns if name not in out.columns]
-        out = scored.withColumn(f"__prob_{i}", vector_to_array("probability")[1]).drop(*made)
-    probs = [F.col(f"__prob_{i}") for i in range(len(models))]
+        made = [column for column in scored.columns if column not in out.columns]
+        out = scored.withColumn(name, vector_to_array("probability")[1]).drop(*made)
+    return out, names
+
+
+class StackedModel(ComposedModel):
+    """A classifier on the positive probabilities of other classifiers, saved and loaded with them."""
+
+    def __init__(self, members: Sequence, final) -> None:
+        super().__init__()
+        self.members, self.final = list(members), final
+
+    def parts(self) -> tuple[dict[str, object], list]:
+        return {}, [*self.members, self.final]
+
+    @classmethod
+    def of_parts(cls, values: dict[str, object], models: list) -> "StackedModel":
+        return cls(models[:-1], models[-1])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scored, names = with_probabilities(self.members, df)
+        features = self.final.getFeaturesCol()
+        beside = f"__{features}"
+        stacked = VectorAssembler(inputCols=names, outputCol=features).transform(scored.withColumnRenamed(features, beside))
+        return self.final.transform(stacked).drop(features, *names).withColumnRenamed(beside, features)
+
+
+def score_folds(models: Sequence, rows: DataFrame, key: str) -> DataFrame:
+    """(key, fold_probs, prob): the positive probability by each classifier, in order, and their mean."""
+    out, names = with_probabilities(models, rows)
+    probs = [F.col(name) for name in names]
     return out.select(key, F.array(*probs).alias("fold_probs"), (sum(probs[1:], probs[0]) / float(len(models))).alias("prob"))

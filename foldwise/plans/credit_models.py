@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import learners as L
 from foldwise.operators.folds import stratified_kfold
 from foldwise.operators.metrics import accuracy, roc_auc
-from foldwise.operators.saved import load_fold_models, save_fold_models, score_folds
+from foldwise.operators.saved import StackedModel, load_fold_models, load_model, save_fold_models, score_folds
 from foldwise.plans import credit_mart
 from foldwise.plans.credit import KEY, applicants, application_fill_encode
 from foldwise.session import checkpoint_root, ensure_checkpoint_dir, new_work_dir
@@ -195,8 +195,9 @@ def _learner_cv(spark: SparkSession, root: str, make: Callable[[int], object], n
     n = tr.count()
     result = L.cross_fit(tr, [KEY, LABEL, "fold"], "label", lambda: make(n), K, L.classifier_output)
     oof = result.oof.select(KEY, "fold", F.least(F.greatest(F.col("prob"), F.lit(0.0)), F.lit(1.0)).alias("prob"), LABEL)
-    oof = oof.withColumn("label", (F.col("prob") > 0.5).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    oof = oof.withColumn("label", (F.col("prob") > 0.5).cast("int"))
     report(name, **{"auc": roc_auc(oof, LABEL, "prob").first()["auc"]})
+    tr.unpersist()
     return oof.select(KEY, "fold", "prob", "label")
 
 
@@ -397,19 +398,12 @@ def stack_refit_classifier(spark: SparkSession, root: str) -> DataFrame:
     stack_cv = L.cross_fit(meta, [KEY, LABEL, "fold"], "label", lambda: LogisticRegression(labelCol="label"), K, L.classifier_output)
     member_auc = {c: roc_auc(oof.join(tr.select(KEY, LABEL), KEY), LABEL, c).first()["auc"] for c in cols}
     report("stack_refit", stack_auc=roc_auc(stack_cv.oof, LABEL, "prob").first()["auc"], **member_auc)
-    final = LogisticRegression(labelCol="label").fit(meta)
-    work = new_work_dir(spark, "stack-refit")
-    final.save(f"{work}/final")
-    refitted = {}
-    for name, make in members.items():
-        m = make().fit(tr)
-        m.save(f"{work}/member-{name}")
-        refitted[name] = m
-    scored = None
-    for name, m in refitted.items():
-        s = m.transform(te).select(KEY, L.positive_probability().alias(name))
-        scored = s if scored is None else scored.join(s, KEY)
-    out = final.transform(L.assemble(scored, cols, [KEY]))
+    path = f"{new_work_dir(spark, 'stack-refit')}/model"
+    StackedModel([make().fit(tr) for make in members.values()], LogisticRegression(labelCol="label").fit(meta)).save(path)
+    for table in (tr, oof):
+        table.unpersist()
+    # The scores come from the model as it was saved, so what is kept is what was judged.
+    out = load_model(spark, path).transform(te)
     p = L.positive_probability()
     return out.select(KEY, p.alias("prob"), (p > 0.5).cast("int").alias("label"))
 

@@ -60,6 +60,16 @@ def test_fold_models_score_as_before_and_only_whole(spark, labelled, tmp_path):
         saved.load_fold_models(spark, path)
 
 
+def test_a_stack_is_saved_as_one_model(spark, labelled, tmp_path):
+    members = [LogisticRegression(regParam=0.1).fit(labelled), L.BaggingLearner(n_estimators=2).fit(labelled)]
+    rows, names = saved.with_probabilities(members, labelled)
+    final = LogisticRegression().fit(L.assemble(rows, names, ["id", "label"]))
+    expected = final.transform(L.assemble(rows, names, ["id"])).orderBy("id").select("probability").collect()
+    saved.StackedModel(members, final).save(f"{tmp_path}/stack")
+    found = saved.load_model(spark, f"{tmp_path}/stack").transform(labelled)
+    assert found.orderBy("id").select("probability").collect() == expected and "features" in found.columns
+
+
 def test_label_codes_are_the_same_once_loaded(spark, tmp_path):
     df = spark.createDataFrame([(f"v{i % 50}é", "x" if i % 2 else None) for i in range(200)], "many string, few string")
     new = df.unionByName(spark.createDataFrame([("unseen", "unseen")], df.schema))
