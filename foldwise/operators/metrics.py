@@ -35,6 +35,12 @@ def log_loss(df: DataFrame, label: str, prob: str, by: Sequence[str] = (), eps:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(ll).alias("log_loss"))
 
 
+def class_log_loss(label: Column | str, probs: Column | str, eps: float = 1e-15) -> Column:
+    """-ln of the probability that an array gives to the class ``label``, counted from 0; null without a label."""
+    label, probs = (F.col(x) if isinstance(x, str) else x for x in (label, probs))
+    return F.when(label.isNotNull(), -F.log(F.greatest(F.get(probs, label), F.lit(eps))))
+
+
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting one half, per ``by`` group."""
     groups = list(by) or ["__all"]

@@ -112,6 +112,8 @@ def fit_default_models(spark: SparkSession, root: str) -> DefaultModels:
     apps = applicants(spark, root).join(credit_stratified_folds(spark, root), KEY, "left").checkpoint()
     rows, names = mart_features(credit_mart.build_feature_mart(spark, root, apps, values), values)
     train = rows.where("split = 'train'").withColumn("label", F.col(LABEL).cast("double"))
+    # Every partition sends the statistics of all trees' nodes, however few rows it has: few and full ones save shuffles.
+    train = train.coalesce(max(spark.sparkContext.defaultParallelism, train.count() // 50_000))
     result = L.cross_fit(train.drop("split"), [KEY, LABEL, "fold"], "label", default_model, K, L.classifier_output)
     return DefaultModels(result.models, values, names, result.oof, rows.where("split = 'test'").select(KEY, L.FEATURES))
 
