@@ -2,19 +2,18 @@
 
 ROC AUC is computed from per-score counts: rows are grouped by score (a map-side
 combine, so a score shared by a third of all rows is one row), and each score's count of
-negatives strictly below it comes from a running sum. The running sum is taken in two
-phases over score ranges, so no single task sees all distinct scores.
+negatives strictly below it comes from a running sum over sampled score ranges, so no
+single task sees all distinct scores, however crowded some of them are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BUCKETS = 1024
-
+from foldwise.operators.ranks import total_before
 
 def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     ok = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
@@ -42,7 +41,7 @@ def class_log_loss(label: Column | str, probs: Column | str, eps: float = 1e-15)
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Share of (positive, negative) pairs ranked correctly, ties counting one half, per ``by`` group."""
+    """Share of (positive, negative) pairs ranked correctly, ties counting one half, for each of a few ``by`` groups."""
     groups = list(by) or ["__all"]
     s = F.col(score).cast("double")
     base = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
@@ -52,18 +51,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     per_score = base.groupBy(*groups, "__s").agg(
         F.count_if(F.col("__y") == 1).alias("__pos"), F.count_if(F.col("__y") != 1).alias("__neg")
     )
-    bounds = per_score.groupBy(*groups).agg(F.min("__s").alias("__lo"), F.max("__s").alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("__s") - F.col("__lo")) / width * RANGE_BUCKETS), F.lit(RANGE_BUCKETS - 1))).otherwise(0).cast("int")
-    bucketed = per_score.join(bounds, groups, "inner")
-    bucketed = bucketed.withColumn("__b", bucket)
-    totals = bucketed.groupBy(*groups, "__b").agg(F.sum("__neg").alias("__bneg"))
-    wb = Window.partitionBy(*groups).orderBy("__b")
-    offsets = totals.select(*groups, "__b", (F.sum("__bneg").over(wb.rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
-    within = Window.partitionBy(*groups, "__b").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(offsets, [*groups, "__b"], "inner").withColumn(
-        "__below", F.coalesce(F.col("__off"), F.lit(0)) + F.coalesce(F.sum("__neg").over(within), F.lit(0))
-    )
+    ranked = total_before(per_score, ["__s"], F.col("__neg"), "__below", groups)
     credit = F.col("__pos") * (F.col("__below") + F.col("__neg") * F.lit(0.5))
     out = ranked.groupBy(*groups).agg(
         F.sum("__pos").cast("bigint").alias("positives"),
