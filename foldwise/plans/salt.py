@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import masks as M
 from foldwise.operators.folds import stratified_holdout
+from foldwise.operators.resizing import network_input
 from foldwise.session import new_work_dir
 from foldwise.sources.sinks import write_csv
 from foldwise.sources.tables import read_table
@@ -227,3 +228,8 @@ def score_images_batch(spark: SparkSession, root: str) -> DataFrame:
     weight, bias = float(fit.coefficients[0]), float(fit.intercept)
     images = _images(spark, root)
     return I.score_batches(images, I.logistic_pixel_model(weight, bias), "pixels").select("id", "scores")
+
+
+def image_network_input(spark: SparkSession, root: str) -> DataFrame:
+    """Every image as the input of a pretrained colour network: 224 x 224, three normalized channels, channel first."""
+    return network_input(_images(spark, root), "id")
