@@ -203,24 +203,30 @@ def union_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.select(*keys, "start", (F.col("__end") - F.col("start") + 1).alias("length"))
 
 
-def merge_label_runs(runs: DataFrame, image: str, label: str = "label", lowest_wins: bool = True) -> DataFrame:
+#: Labels whose open or closed state fits one whole number.
+_WORD = 63
+
+
+def merge_label_runs(runs: DataFrame, image: str, label: str = "label", lowest_wins: bool = True, highest: int = 46) -> DataFrame:
     """One label map per image from overlapping label runs: the lowest (or highest) label wins.
 
-    Runs are first merged per label. The image's run boundaries cut its positions into
-    segments; a running coverage count per (image, label) over those boundaries tells
-    which labels cover each segment, and the winning label is a min (or max) per
-    segment. Adjacent segments of one label are joined again into maximal runs.
+    Runs are first merged per label. Going along an image's run borders, each border opens or closes its label: one
+    bit of a number, so a running exclusive or holds the set of open labels, and its lowest (or highest) bit wins. Adjacent
+    segments of one label are joined again into maximal runs. Labels are 0 to ``highest``; others are left out.
     """
-    merged = union_runs(runs, [image, label])
-    ends = merged.select(image, label, F.col("start").alias("p"), F.lit(1).alias("d")).unionByName(
-        merged.select(image, label, (F.col("start") + F.col("length")).alias("p"), F.lit(-1).alias("d")))
-    points = ends.select(image, "p").distinct()
-    present = merged.select(image, label).distinct()
-    grid = points.join(present, image).join(ends, [image, label, "p"], "left")
-    w = Window.partitionBy(image, label).orderBy("p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cover = grid.withColumn("cov", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w))
-    pick = F.min if lowest_wins else F.max
-    seg = cover.groupBy(image, "p").agg(pick(F.when(F.col("cov") > 0, F.col(label))).alias("lab"))
+    merged = union_runs(runs.where(F.col(label).between(0, highest)), [image, label])
+    words = range(highest // _WORD + 1)
+    bits = [F.when(F.floor(F.col(label) / _WORD) == i, F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col(label) % _WORD).cast("int")))
+            .otherwise(F.lit(0).cast("bigint")).alias(f"__bits_{i}") for i in words]
+    borders = merged.select(image, F.explode(F.array(F.col("start"), F.col("start") + F.col("length"))).alias("p"), *bits)
+    points = borders.groupBy(image, "p").agg(*[F.bit_xor(f"__bits_{i}").alias(f"__bits_{i}") for i in words])
+    so_far = Window.partitionBy(image).orderBy("p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = []
+    for i in words if lowest_wins else reversed(words):
+        is_open = F.bit_xor(f"__bits_{i}").over(so_far)
+        best = is_open.bitwiseAND(-is_open) if lowest_wins else is_open
+        found.append(F.when(is_open != 0, F.length(F.bin(best)) - 1 + i * _WORD))
+    seg = points.select(image, "p", F.coalesce(*found).alias("lab"))
     wi = Window.partitionBy(image).orderBy("p")
     seg = seg.withColumn("nxt", F.lead("p").over(wi)).where(F.col("lab").isNotNull() & F.col("nxt").isNotNull())
     # join adjacent segments that carry the same label
@@ -233,6 +239,15 @@ def merge_label_runs(runs: DataFrame, image: str, label: str = "label", lowest_w
                       F.col("lab").cast("int").alias(label))
 
 
+def cut_at_columns(runs: DataFrame) -> DataFrame:
+    """Column-major runs (start, length) of images of a ``height`` as vertical runs (col, row_lo, row_hi); other columns stay."""
+    h, begin, end = F.col("height").cast("bigint"), F.col("start") - 1, F.col("start") + F.col("length") - 2
+    columns = runs.select("*", F.explode(F.sequence(F.floor(begin / h), F.floor(end / h))).alias("col"))
+    top = F.col("col") * h
+    return columns.select(*[c for c in runs.columns if c not in ("start", "length")], F.col("col").cast("int").alias("col"),
+                          (F.greatest(begin, top) - top).cast("int").alias("row_lo"), (F.least(end, top + h - 1) - top).cast("int").alias("row_hi"))
+
+
 def runs_to_grid(runs: DataFrame, sizes: DataFrame, image: str, label: str, out_h: int, out_w: int) -> DataFrame:
     """Nearest-neighbour resample of a run-table label map to an ``out_h`` x ``out_w`` array (row-major).
 
@@ -241,17 +256,8 @@ def runs_to_grid(runs: DataFrame, sizes: DataFrame, image: str, label: str, out_
     resized as vertical runs, and the image's few target runs are laid out into the
     dense array inside one row (gap, run, gap, ...), so no pixel becomes a row.
     """
-    sized = runs.join(sizes.select(image, "height", "width"), image)
-    h = F.col("height").cast("bigint")
-    first = F.floor((F.col("start") - 1) / h)
-    last = F.floor((F.col("start") + F.col("length") - 2) / h)
-    pieces = sized.select(image, F.col(label).alias("label"), "start", "length", "height", "width", h.alias("__hh"),
-                          F.explode(F.sequence(first, last)).alias("col"))
-    top = F.col("col") * F.col("__hh")
-    pieces = pieces.select(
-        image, "label", "height", "width", F.col("col").cast("int").alias("col"),
-        (F.greatest(F.col("start") - 1, top) - top).cast("int").alias("row_lo"),
-        (F.least(F.col("start") + F.col("length") - 2, top + F.col("__hh") - 1) - top).cast("int").alias("row_hi"))
+    sized = runs.join(sizes.select(image, "height", "width"), image).select(image, F.col(label).alias("label"), "start", "length", "height", "width")
+    pieces = cut_at_columns(sized)
     target = resize_column_runs(pieces, F.col("height"), F.col("width"), F.lit(out_h), F.lit(out_w))
     n = out_h * out_w
     per_image = target.groupBy(image).agg(F.sort_array(F.collect_list(F.struct("start", "length", "label"))).alias("__r"))

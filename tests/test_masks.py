@@ -160,3 +160,35 @@ def test_runs_to_grid_matches_numpy(spark):
     sdf = spark.createDataFrame(sizes, "image_id string, height int, width int")
     got = {r["image_id"]: list(r["labels"]) for r in M.runs_to_grid(rdf, sdf, "image_id", "label", 6, 10).collect()}
     assert got == want
+
+
+def test_merged_label_maps_equal_painted_ones(spark):
+    rng = np.random.default_rng(8)
+    runs = [(int(rng.integers(0, 3)), int(rng.integers(0, 130)), int(rng.integers(1, 80)), int(rng.integers(1, 25))) for _ in range(120)]
+    df = spark.createDataFrame(runs, "image int, label int, start long, length long")
+    for lowest in (True, False):
+        painted = np.full((3, 120), -1)
+        for image, label, start, length in sorted(runs, key=lambda run: run[1], reverse=lowest):
+            painted[image, start - 1 : start - 1 + length] = label
+        found = np.full((3, 120), -1)
+        rows = M.merge_label_runs(df, "image", lowest_wins=lowest, highest=129).collect()
+        for row in rows:
+            assert (found[row.image, row.start - 1 : row.start - 1 + row.length] == -1).all()
+            found[row.image, row.start - 1 : row.start - 1 + row.length] = row.label
+        assert (found == painted).all()
+        assert len(rows) == sum((np.diff(np.append(-1, own)) != 0).sum() - ((own == -1) & (np.append(-1, own[:-1]) != -1)).sum() for own in painted)
+
+
+def test_stored_class_masks_equal_resized_ones(spark, tiny):
+    runs, sizes = {}, {row.image_id: (row.height, row.width) for row in fashion.image_sizes(spark, tiny).collect()}
+    for row in fashion.class_runs(spark, tiny).collect():
+        runs.setdefault((row.image_id, row.class_id), []).append((row.start, row.length))
+    found = {(row.image_id, row.class_id): row for row in fashion.fashion_class_masks_store(spark, tiny).collect()}
+    assert set(found) == set(runs) and len(found) > 10
+    for (image, name), own in runs.items():
+        height, width = sizes[image]
+        mask = np.zeros(height * width, int)
+        for start, length in own:
+            mask[start - 1 : start - 1 + length] = 1
+        small, row = nearest(mask.reshape(width, height).T, 256, 192), found[image, name]
+        assert (row.height, row.width, row.area, row.rle_mask) == (256, 192, small.sum(), rle_numpy(small))
