@@ -73,14 +73,25 @@ def threshold_sweep(images: DataFrame, n: int = N_THRESHOLDS, skip_low: int = 9,
     Pixel scores are bucketed between thresholds once, so every threshold's counts come
     from one pass over the pixels.
     """
+    curve = image_tenths(images, n).groupBy("i", "threshold").agg(F.sum("tenths").alias("total"), F.count("*").alias("images"))
+    return curve.select("i", "threshold", (F.col("total") / (10 * F.col("images"))).alias("mean_score"), first_best("total", n, skip_low, skip_high).alias("best"))
+
+
+def image_tenths(images: DataFrame, n: int = N_THRESHOLDS) -> DataFrame:
+    """(id, i, threshold, tenths): every image's IoU precision at each threshold, in whole tenths, so that sums compare exactly."""
     cuts = thresholds(n)
     counts = M.threshold_counts(images, "id", "logits", "mask", cuts)
     cut_of = F.element_at(F.array(*[F.lit(float(t)) for t in cuts]), F.col("i") + 1)
-    per = counts.select("i", cut_of.alias("threshold"), M.iou_precision(F.col("inter"), F.col("union_px")).alias("s"))
-    curve = per.groupBy("i", "threshold").agg(F.avg("s").alias("mean_score"))
-    eligible = (F.col("i") >= skip_low) & (F.col("i") <= n - 1 - skip_high)
-    ranked = curve.withColumn("__r", F.when(eligible, F.row_number().over(Window.partitionBy(eligible).orderBy(F.desc("mean_score"), "i"))))
-    return ranked.select(F.col("i").cast("int"), "threshold", "mean_score", F.coalesce(F.col("__r") == 1, F.lit(False)).alias("best"))
+    score = M.iou_precision(F.col("inter"), F.col("union_px"))
+    return counts.select("id", F.col("i").cast("int").alias("i"), cut_of.alias("threshold"), F.round(score * 10).cast("bigint").alias("tenths"))
+
+
+def first_best(total: str, n: int = N_THRESHOLDS, skip_low: int = 9, skip_high: int = 10) -> F.Column:
+    """Whether a threshold is the first with the greatest total, the extreme ones left out; false everywhere if totals are null."""
+    eligible = F.col("i").between(skip_low, n - 1 - skip_high) & F.col(total).isNotNull()
+    # One row a threshold, so the window stays small.
+    rank = F.row_number().over(Window.partitionBy(eligible).orderBy(F.desc(total), "i"))
+    return eligible & (rank == 1)
 
 
 def salt_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +99,16 @@ def salt_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return threshold_sweep(training_images(spark, root))
 
 
+def salt_threshold_sweep_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """The threshold of greatest mean IoU precision on the stratified holdout, with the scores of both parts at every threshold."""
+    scored = image_tenths(training_images(spark, root)).join(salt_holdout_split(spark, root).select("id", "part"), "id")
+    sums = [F.sum(F.when(F.col("part") == part, F.col("tenths"))).alias(f"{part}_total") for part in ("valid", "train")]
+    counts = [F.count_if(F.col("part") == part).alias(f"{part}_images") for part in ("valid", "train")]
+    means = [F.try_divide(F.col(f"{part}_total"), 10 * F.col(f"{part}_images")).alias(f"{part}_score") for part in ("valid", "train")]
+    return scored.groupBy("i", "threshold").agg(*sums, *counts).select(
+        "i", "threshold", "valid_images", "train_images", *means, first_best("valid_total").alias("best"))
+
+
 def salt_mask_submission(spark: SparkSession, root: str) -> DataFrame:
     """Run-length masks of the test images at the threshold calibrated on training images; written as CSV."""
     best = salt_threshold_sweep(spark, root).where("best").select("threshold").first()
