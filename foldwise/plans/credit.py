@@ -12,7 +12,7 @@ import hashlib
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,34 @@ def pos_cash_weighted_two_level(spark: SparkSession, root: str) -> DataFrame:
     return agg.two_level_long(wide, KEY, "pos_cash_w", cols)
 
 
+def status_two_level(months: DataFrame, loan: str, status: str, loans: DataFrame) -> DataFrame:
+    """Months and share of months that each applicant's loans spent in each status; a loan without a status counts as 0.
+
+    ``loans`` holds each loan's applicant. Months are counted per loan first, so a loan with very many is a few rows afterwards.
+    """
+    per_status = months.groupBy(loan, F.col(status).alias("value")).agg(F.count("*").alias("months"))
+    known = loans.select(KEY, loan).where(F.col(KEY).isNotNull()).distinct()
+    share = F.col("months") / F.sum("months").over(Window.partitionBy(loan))
+    owned = per_status.withColumn("share", share).join(known, loan)
+    per_applicant = owned.groupBy(KEY).agg(F.count_distinct(loan).alias("loans"))
+    found = owned.where("value is not null").groupBy(KEY, "value").agg(
+        F.count("*").alias("with_value"), *[f(c).alias(f"{c}_{name}") for c in ("months", "share") for name, f in (("sum", F.sum), ("max", F.max), ("min", F.min))])
+    every = F.col("with_value") == F.col("loans")
+    out = [KEY, "value", "loans"]
+    for c in ("months", "share"):
+        out += [f"{c}_sum", (F.col(f"{c}_sum") / F.col("loans")).alias(f"{c}_mean"), f"{c}_max", F.when(every, F.col(f"{c}_min")).otherwise(0).alias(f"{c}_min")]
+    return found.join(per_applicant, KEY).select(out)
+
+
+def credit_status_two_level(spark: SparkSession, root: str) -> DataFrame:
+    """How many months, and what share of them, the earlier loans of each applicant spent in each status, by source table."""
+    sources = {"bureau_balance": ("sk_id_bureau", "status", "bureau"), "pos_cash_balance": ("sk_id_prev", "name_contract_status", "previous_application"),
+               "credit_card_balance": ("sk_id_prev", "name_contract_status", "previous_application")}
+    parts = [status_two_level(_t(spark, root, name), loan, status, _t(spark, root, parent)).select(F.lit(name).alias("source_table"), "*")
+             for name, (loan, status, parent) in sources.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- applicant features
 
 def applicants(spark: SparkSession, root: str) -> DataFrame:

@@ -143,3 +143,26 @@ def test_saved_default_models_score_new_applicants(spark, tiny):
     assert alone.target.equals(scored.target.reindex(alone.index))
     unknown = credit_models.score_saved_models(spark, tiny, some.withColumn("code_gender", F.lit("not seen before")), path)
     assert all(0 <= row.target <= 1 for row in unknown.collect())
+
+
+def test_the_totals_of_the_mart_equal_those_of_the_rollups(spark, tiny):
+    found = credit_mart.credit_feature_mart_totals(spark, tiny).toPandas().set_index("column_name")
+    apps = credit.applicants(spark, tiny).select("sk_id_curr", "split", "target").toPandas().set_index("sk_id_curr")
+    tables = {"bureau": [credit.bureau_numeric_agg], "previous_application": [credit.previous_numeric_agg, credit.previous_label_code_agg],
+              "bureau_balance": [credit.bureau_balance_two_level]}
+    parts = [(table, query(spark, tiny).toPandas().set_index("sk_id_curr")) for table, queries in tables.items() for query in queries]
+    counted = credit.bureau_categorical_agg(spark, tiny).toPandas()
+    name = "bureau_" + counted.column_name + "_" + counted.value
+    sizes = pq.read_table(f"{tiny}/bureau.parquet").to_pandas().groupby("sk_id_curr").size()
+    for stat, column in (("sum", "value_count"), ("mean", "value_share")):
+        wide = counted.assign(name=name + f"_{stat}").pivot(index="sk_id_curr", columns="name", values=column)
+        parts.append(("bureau", wide.reindex(sizes.index).fillna(0)))
+    parts.append(("bureau", pd.DataFrame({f"{n}_count": sizes for n in set(name)})))
+    for table, part in parts:
+        part, own = part.reindex(apps.index).astype(float), found.loc[part.columns]
+        assert set(own.source_table) == {table} and own.filled.tolist() == part.notna().sum().tolist()
+        for column, rows in (("train_total", apps.split == "train"), ("test_total", apps.split == "test"), ("default_total", apps.target == 1)):
+            assert np.allclose(own[column], part[rows].sum())
+    known = sum(part.shape[1] for _, part in parts)
+    rest = found.drop(index=[column for _, part in parts for column in part])
+    assert len(found) == known + len(rest) and set(rest.source_table) == {"pos_cash_balance", "credit_card_balance", "installments_payments"}
