@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.ensemble import blend_files
 from foldwise.operators.images import score_batches
 from foldwise.sources import images
+from foldwise.sources.cache import cached_table
 from foldwise.sources.sinks import write_csv
 from foldwise.streaming.bike import latest_records_stream
 
@@ -87,3 +88,15 @@ def test_stream_reads_new_files_of_a_folder_and_resumes(spark, tmp_path, tiny):
     got = latest_records_stream(spark, *places)
     want = rows.groupBy("datetime", "station_id").agg(F.max("recorded_at"), F.count("*"))
     assert sorted(map(tuple, got.select("datetime", "station_id", "recorded_at", "copies").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_copy_is_reused_until_its_source_changes(spark, tmp_path):
+    source, folder = str(tmp_path / "table"), str(tmp_path / "copies")
+    spark.range(5).write.parquet(source)
+    assert cached_table(spark, source, folder).count() == 5
+    (copy,) = (tmp_path / "copies").iterdir()
+    assert cached_table(spark, source, folder).inputFiles()[0].split("/")[-2] == copy.name
+    (copy / "_SUCCESS").unlink()  # as an interrupted run leaves it
+    assert cached_table(spark, source, folder).inputFiles()[0].split("/")[-2] != copy.name
+    spark.range(3).write.mode("append").parquet(source)
+    assert cached_table(spark, source, folder).count() == 8
