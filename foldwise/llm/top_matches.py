@@ -72,11 +72,11 @@ def top_matches(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     known = "id is not null and vector is not null"
     queries, rows = queries.where(known).dropDuplicates(["id"]), rows.where(known)
     across, down = (max(1, -(-x.count() // size)) for x, size in ((queries, QUERY_BLOCK), (rows, ROW_BLOCK)))
-    number = F.monotonically_increasing_id()
 
     def dealt(table: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        return table.select("id", "vector", (number % own).cast("int").alias(names[0]),
-                            F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]))
+        # All copies of a row must bear one number, so it is taken before the row is copied.
+        numbered = table.select("id", "vector", (F.monotonically_increasing_id() % own).cast("int").alias(names[0]))
+        return numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]))
 
     left = dealt(queries, across, down, ("across", "down")).groupBy("across", "down")
     right = dealt(rows, down, across, ("down", "across")).groupBy("across", "down")

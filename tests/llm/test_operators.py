@@ -134,6 +134,14 @@ def test_top_matches(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_every_query_meets_every_row_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_matches, "QUERY_BLOCK", 3)
+    monkeypatch.setattr(top_matches, "ROW_BLOCK", 16)
+    table = spark.range(0, 90, 1, 3).selectExpr("id", "array(id * 37 % 91, id * 53 % 89) vector")
+    got = top_matches.top_matches(table.where("id % 5 = 0"), table, 90).collect()
+    assert sorted((row.query_id, row.id) for row in got) == [(i, j) for i in range(0, 90, 5) for j in range(90) if i != j]
+
+
 def test_main_text(spark):
     page = "<html><head><title>t</title></head><body><nav>menu</nav><div id=x1>Terms of use</div>{}<footer>f</footer></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(f"<div class=story><p>Story&nbsp;{i} <b>b</b>old<p>end &lt;{i}&gt;</div>")) for i in range(10)]
