@@ -192,3 +192,10 @@ def test_stored_class_masks_equal_resized_ones(spark, tiny):
             mask[start - 1 : start - 1 + length] = 1
         small, row = nearest(mask.reshape(width, height).T, 256, 192), found[image, name]
         assert (row.height, row.width, row.area, row.rle_mask) == (256, 192, small.sum(), rle_numpy(small))
+
+
+def test_runs_of_an_image_travel_in_few_rows(spark):
+    runs = spark.range(0, 9000, 1, 3).selectExpr("id div 4500 image", "id % 4500 * 3 + 1 start", "2L length", "1 label")
+    packed = M.pack_runs(runs, ["image"], "label").collect()
+    assert len(packed) <= 6 and sum(len(row.runs) for row in packed) == 9000 * 24
+    assert M.union_runs(runs, ["image"]).count() == 9000
