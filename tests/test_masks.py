@@ -199,3 +199,11 @@ def test_runs_of_an_image_travel_in_few_rows(spark):
     packed = M.pack_runs(runs, ["image"], "label").collect()
     assert len(packed) <= 6 and sum(len(row.runs) for row in packed) == 9000 * 24
     assert M.union_runs(runs, ["image"]).count() == 9000
+
+
+def test_label_pairs_count_pixels(spark):
+    rng = np.random.default_rng(4)
+    maps = rng.integers(-1, 3, (2, 3, 50))
+    left, right = (spark.createDataFrame([(i, own.tolist()) for i, own in enumerate(side)], "image int, labels array<int>") for side in maps)
+    got = {(row.left, row.right): row.n for row in M.label_pairs(left, right, "image").collect()}
+    assert got == {(a, b): n for a in range(-1, 3) for b in range(-1, 3) if (n := int(((maps[0] == a) & (maps[1] == b)).sum()))}
