@@ -1,7 +1,7 @@
 """Validation losses of class scores against label maps: cross-entropy and Lovasz softmax.
 
-The Lovasz loss of a class depends on how many pixels have each error, not on their order, so equal errors are
-counted together. An image is scored and judged inside one task, and its scores are never stored.
+The order of pixels with equal errors does not change the Lovasz loss of a class. An image is scored and judged
+inside one task, and its scores are never stored.
 """
 
 from __future__ import annotations
@@ -13,21 +13,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Pixels whose scores are turned into probabilities at a time.
+PIXELS = 2048
+
 
 def lovasz_softmax(labels: np.ndarray, probs: np.ndarray) -> float:
     """Mean over the classes among ``labels`` of the Lovasz loss of ``probs`` (class, pixel); 0 without pixels."""
     losses = []
     for c in np.unique(labels):
         own = labels == c
-        errors, place = np.unique(np.where(own, 1 - probs[c], probs[c]), return_inverse=True)
-        # From the greatest error down: pixels of the class and others that have at least that error.
-        mine = np.bincount(place, own, len(errors))[::-1].cumsum()
-        others = np.bincount(place, ~own, len(errors))[::-1].cumsum()
+        errors = np.where(own, 1 - probs[c], probs[c])
+        order = np.argsort(-errors)
+        # From the greatest error down: pixels of the class and others so far.
+        mine = own[order].cumsum()
+        others = np.arange(1, len(order) + 1) - mine
         jaccard = 1 - (mine[-1] - mine) / (mine[-1] + others)
-        losses.append(errors[::-1] @ np.diff(jaccard, prepend=0))
+        losses.append(errors[order] @ np.diff(jaccard, prepend=0))
     return float(np.mean(losses)) if losses else 0.0
 
 
+def present_probabilities(scores: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Softmax over all classes of raw scores (class, pixel), kept for ``classes`` only; few pixels at a time, so that they stay in the processor's cache."""
+    probs = np.empty((len(classes), scores.shape[1]))
+    for low in range(0, scores.shape[1], PIXELS):
+        part = scores[:, low : low + PIXELS]
+        part = np.exp(part - part.max(0))
+        probs[:, low : low + PIXELS] = part[classes] / part.sum(0)
+    return probs
+
+
 def label_map_losses(maps: DataFrame, key: str, score: Callable[[np.ndarray], np.ndarray], inputs: str, labels: str = "labels",
                      void: int = 255, weights: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
     """(key, pixels, cross_entropy, lovasz_softmax, total) of every label map.
@@ -39,14 +53,13 @@ def label_map_losses(maps: DataFrame, key: str, score: Callable[[np.ndarray], np
         for batch in batches:
             found = []
             for row, seen in zip(batch["labels"], batch["inputs"]):
-                truth = np.array(row.as_py() or [], np.int64)
+                truth = row.values.to_numpy(zero_copy_only=False).astype(np.int64) if row.is_valid else np.zeros(0, np.int64)
                 kept = truth != void
                 if not kept.any():
                     found.append((0, None, None, None))
                     continue
-                scores = score(np.array(seen.as_py()))[:, kept]
-                scores = np.exp(scores - scores.max(0))
-                probs, truth = scores / scores.sum(0), truth[kept]
+                classes, truth = np.unique(truth[kept], return_inverse=True)
+                probs = present_probabilities(score(seen.values.to_numpy(zero_copy_only=False)), classes)[:, kept]
                 entropy = float(-np.log(np.maximum(probs[truth, np.arange(len(truth))], np.finfo(float).tiny)).mean())
                 lovasz = lovasz_softmax(truth, probs)
                 found.append((len(truth), entropy, lovasz, weights[0] * entropy + weights[1] * lovasz))
