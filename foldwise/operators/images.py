@@ -11,12 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from foldwise.functions.columns import portable_hash
 
+#: Values that a task scores at a time.
+VALUES = 1 << 22
+
 
 def _uniform(seed: str, *keys: Column) -> Column:
     return portable_hash(seed, *keys).cast("double") / F.lit(float(1 << 32))
@@ -80,21 +85,24 @@ def score_batches(df: DataFrame, make_model: Callable[[], Callable[[np.ndarray],
     """Score every row's array with a model built once per task.
 
     ``make_model`` returns a function from a (batch, length) float array to a (batch, outputs) array. Arrays of
-    one length are scored together; a null array gives null.
+    one length are scored together, a bounded number of values at a time; a null array gives null.
     """
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = make_model()
         for batch in batches:
-            out: list[np.ndarray | None] = [None] * len(batch)
-            sizes = batch.map(lambda row: -1 if row is None else len(row))
-            for size in set(sizes) - {-1}:
-                rows = np.flatnonzero(sizes == size)
-                scored = np.asarray(model(np.stack(batch.iloc[rows].tolist()).astype(np.float32)), np.float32)
-                for row, values in zip(rows, scored):
-                    out[row] = values
-            yield pd.Series(out, dtype=object)
-
-    return df.withColumn(output, F.pandas_udf(score, "array<float>")(F.transform(input_col, lambda v: v.cast("float"))))
+            step = max(1, VALUES // max(1, pc.max(batch[input_col].value_lengths()).as_py() or 1))
+            for low in range(0, len(batch), step):
+                part = batch.slice(low, step)
+                arrays, sizes = part[input_col], part[input_col].value_lengths().fill_null(-1).to_numpy()
+                out: list[np.ndarray | None] = [None] * len(part)
+                for size in set(sizes.tolist()) - {-1}:
+                    rows = np.flatnonzero(sizes == size)
+                    inputs = np.stack([arrays[int(row)].values.to_numpy(zero_copy_only=False) for row in rows]).astype(np.float32)
+                    for row, values in zip(rows, np.asarray(model(inputs), np.float32)):
+                        out[row] = values
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.list_(pa.float32()))], [*part.schema.names, output])
+
+    return df.mapInArrow(score, StructType([*df.schema.fields, StructField(output, ArrayType(FloatType()))]))
 
 
 def logistic_pixel_model(weight: float, bias: float, scale: float = 255.0) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:

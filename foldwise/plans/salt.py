@@ -247,7 +247,7 @@ def score_images_batch(spark: SparkSession, root: str) -> DataFrame:
         (F.col("pixels").cast("double") / 255.0).alias("x"), F.col("mask").cast("double").alias("label"))
     fit = LogisticRegression(labelCol="label", maxIter=50).fit(L.assemble(px, ["x"], ["label"]))
     weight, bias = float(fit.coefficients[0]), float(fit.intercept)
-    images = _images(spark, root)
+    images = _images(spark, root).select("id", "pixels")
     return I.score_batches(images, I.logistic_pixel_model(weight, bias), "pixels").select("id", "scores")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from foldwise.operators import losses
+from foldwise.operators import images, losses
+from foldwise.operators import masks as M
 from foldwise.plans import salt
 
 
@@ -68,3 +69,25 @@ def test_the_mean_precision_equals_numpy(spark, tiny):
             iou = both / either if either else 1.0
             scores.append(sum(iou > 0.5 + 0.05 * step for step in range(10)) / 10)
         assert found[i] == pytest.approx(np.mean(scores), abs=0.02)
+
+
+def test_hinge_loss_moves_whole_images(spark):
+    rows = [("a", [0.5, 0.5], [1, 0]), ("b", [2.0, -3.0, 0.5], [1, 0, 0]), ("b", [None, 1.0], [1, None]), ("c", None, [1]), ("d", [], [])]
+    table = spark.createDataFrame(rows, "id string, logits array<float>, mask array<tinyint>")
+    found = M.lovasz_hinge(table)
+    # Image b: one error of 1.5 on background before two foreground pixels, 1 - 2 / 3.
+    assert dict(map(tuple, found.collect())) == pytest.approx({"a": 1.0, "b": 0.5})
+    assert "Generate" not in found._jdf.queryExecution().toString()
+
+
+def test_images_are_scored_a_bounded_number_at_a_time(spark):
+    table = spark.range(0, 500, 1, 1).selectExpr("id", "if(id = 7, null, array_repeat(int(id), if(id = 9, 3, 100000))) pixels")
+
+    def make():
+        def model(x: np.ndarray) -> np.ndarray:
+            assert x.size <= 1 << 22
+            return x[:, :2] + 1
+        return model
+
+    found = {row.id: row.scores for row in images.score_batches(table, make, "pixels").select("id", "scores").collect()}
+    assert found == {i: None if i == 7 else [i + 1, i + 1] for i in range(500)}
