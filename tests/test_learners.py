@@ -35,3 +35,13 @@ def test_neighbours_equal_brute_force_despite_outliers(spark):
     for i, one in enumerate(asked):
         distance = (one[0] - points[:, 0]) ** 2 + (one[1] - points[:, 1]) ** 2
         assert found[i] == np.lexsort((np.arange(400), distance))[:3].tolist()
+
+
+def test_kernel_features_are_one_matrix_product(spark):
+    data = _labelled(spark)
+    fourier = L.FourierMap.draw(2, 5, 0.3, 1)
+    mapped = data.select("features", fourier.column(data.features).alias("z"))
+    for row in mapped.collect():
+        expected = np.sqrt(2 / 5) * np.cos(np.array(fourier.weights) @ row.features.toArray() + fourier.offsets)
+        assert np.allclose(row.z.toArray(), expected)
+    assert "lambdafunction" not in mapped._jdf.queryExecution().toString()
