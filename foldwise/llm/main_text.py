@@ -1,10 +1,11 @@
 """Main text of web pages, by the templates that pages of one host share.
 
 A page is read as tokens: an element with its place in the page, or a block's text at its place. Tokens of a
-host that occur equally often on each of its pages form an equivalence class. A class that holds an element is
-part of the host's template, and so are the texts in it; the rest of the page are the template's slots. Slots in
-menus, adverts, forms and the like hold no main text. Where a page marks its article or main part, that part counts
-as a whole and the template is not asked. Pages with the same texts count once, so copies of a page make no template.
+host that occur equally often on each of its pages form an equivalence class. Classes are nested: a text is part of the
+host's template if an element around it is in its class; the rest of the page are the template's slots. Slots in
+menus, adverts, forms and the like hold no main text. Where a page marks its article or main part, only the slots in it
+do, and its template texts are those that come with every such part of the host, like a call to share the article.
+Pages with the same texts count once, so copies of a page make no template.
 Occurrences are compared by a combinable digest, so the pages of a large host are never brought together.
 """
 
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -23,9 +25,14 @@ from pyspark.sql.types import StructType
 
 from foldwise.llm.frames import add_columns
 from foldwise.llm.words import slices
+from foldwise.session import ensure_checkpoint_dir
 
 #: Pages with different texts on which a class must occur before its texts count as template.
 SUPPORT = 8
+#: Template texts take at most this part of a marked article. Where they take more, the pages are variants of one article.
+MOST = 0.2
+#: Templates with at most this many tokens in all are sent to every executor, so that pages stay where they are.
+SENT = 250_000
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -132,34 +139,52 @@ def _token(*parts: str) -> int:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): digests of the template's texts for the hosts of pages (host, html).
+    """(host, template): (token, vector) of the elements and texts in the classes that hold both, for the hosts of pages (host, html).
 
-    Pages that mark their article or main part need no template and do not count for it.
+    Tokens with the same vector are in one class.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = []
-            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-                blocks, elements, marked = read_blocks(html or "")
-                if marked:
-                    continue
-                content = _token(*(text for _, text in blocks))
-                found = Counter((_token(*block), True) for block in blocks)
-                found.update((_token(place), False) for place in elements)
-                rows += [(host, token, is_text, content, n) for (token, is_text), n in found.items()]
-            kinds = {"host": pa.string(), "token": pa.int64(), "is_text": pa.bool_(), "content": pa.int64(), "n": pa.int64()}
-            columns = zip(*rows) if rows else ((),) * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds.values())], list(kinds))
-
-    occurrences = (pages.select("host", "html").mapInArrow(tokens, "host string, token long, is_text boolean, content long, n long")
-                   .groupBy("host", "token", "is_text", "content").agg(F.max("n").alias("n"))
+            contents, ends, found = [], [0], []
+            for html in batch["html"].to_pylist():
+                blocks, elements, _ = read_blocks(html or "")
+                contents.append(_token(*(text for _, text in blocks)))
+                found += [(_token(*block), True, n) for block, n in Counter(blocks).items()]
+                found += [(_token(place), False, n) for place, n in Counter(elements).items()]
+                ends.append(len(found))
+            kinds = {"token": pa.int64(), "is_text": pa.bool_(), "n": pa.int32()}
+            columns = zip(*found) if found else ((),) * len(kinds)
+            cells = pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds.values())], list(kinds))
+            yield pa.RecordBatch.from_arrays(
+                [batch["host"], pa.array(contents, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), cells)], ["host", "content", "tokens"])
+
+    occurrences = (pages.select("host", "html").mapInArrow(tokens, "host string, content long, tokens array<struct<token: long, is_text: boolean, n: int>>")
+                   .groupBy("host", "content").agg(F.min("tokens").alias("tokens"))
+                   .select("host", "content", F.inline("tokens"))
                    .groupBy("host", "token", "is_text").agg(F.bit_xor(F.xxhash64("content", "n")).alias("vector"), F.count("*").alias("pages"))
                    .where(F.col("pages") >= SUPPORT))
     # A class may hold very many texts, but each is on SUPPORT pages or more.
     return (occurrences.groupBy("host", "vector", "pages")
-            .agg(F.min("is_text").alias("only_text"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
-            .where(~F.col("only_text") & (F.size("texts") > 0))
-            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
+            .agg(F.bool_or("is_text").alias("text"), F.bool_and("is_text").alias("only_text"), F.collect_list(F.struct("token", "vector")).alias("tokens"))
+            .where(F.col("text") & ~F.col("only_text"))
+            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+
+
+def slot_texts(html: str, template: dict[int, int]) -> list[str]:
+    """The texts of a page that are in slots of its host's template, a vector for each token."""
+    blocks, _, marked = read_blocks(html)
+    own = []
+    for place, text in blocks if template else ():
+        vector = template.get(_token(place, text))
+        around = list(accumulate(place.split("/"), "{}/{}".format))
+        while marked and around and around[-1].rpartition("/")[2].partition(".")[0] not in ("article", "main"):
+            around.pop()
+        if vector is None or all(template.get(_token(outer)) != vector for outer in around):
+            own.append(text)
+    texts = [text for _, text in blocks]
+    if not template or marked and sum(map(len, own)) < (1 - MOST) * sum(map(len, texts)):
+        return texts
+    return own
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", out: str = "text") -> DataFrame:
@@ -169,16 +194,15 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ou
     pages without main text, give an empty text. Pages with a null url share one host. Repeated rows each give a row.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1), F.lit("")))
-    hosts = host_templates(pages.select(host.alias("host"), F.col(html).alias("html")))
+    ensure_checkpoint_dir(pages.sparkSession)
+    hosts = host_templates(pages.select(host.alias("host"), F.col(html).alias("html"))).checkpoint()
+    if (hosts.agg(F.sum(F.size("template"))).first()[0] or 0) <= SENT:
+        hosts = F.broadcast(hosts)
     joined = (pages.withColumn("_host", host)
               .join(hosts.select(F.col("host").alias("_named"), F.col("template").alias("_template")), F.col("_host") == F.col("_named"), "left"))
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = []
-        for page, template in zip(batch[html].to_pylist(), batch["_template"].to_pylist()):
-            blocks, _, marked = read_blocks(page or "")
-            known = set() if marked else set(template or ())
-            texts.append("\n".join(text for place, text in blocks if not known or _token(place, text) not in known))
-        return [pa.array(texts, pa.string())]
+        templates = [{cell["token"]: cell["vector"] for cell in template or ()} for template in batch["_template"].to_pylist()]
+        return [pa.array(["\n".join(slot_texts(page or "", template)) for page, template in zip(batch[html].to_pylist(), templates)], pa.string())]
 
     return add_columns(joined, html, StructType().add(out, "string").toDDL(), run, ("_host", "_named", "_template"))

@@ -159,6 +159,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: "T\none article" if i < 10 else "one story" if i < 20 else f"story {i}" for i in range(30)}
 
 
+def test_templates_in_marked_articles(spark):
+    page = "<html><body><article><h1>T{0}</h1><p>{1}</p>{2}<p>Share this</p></article></body></html>"
+    story = "A long story that no other page tells, number {0} of all. " * 3
+    rows = [(i, "http://a.example/", page.format(i, story.format(i), "<h2>Conclusion</h2>" if i < 10 else "")) for i in range(20)]
+    # Variants of one article: what they share is not a template.
+    rows += [(i, "http://b.example/", page.format("", story.format(0), f"<p>{i} views</p>")) for i in range(20, 30)]
+    got = {row.page_id: row.text for row in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"T{i}\n{story.format(i).strip()}" + "\nConclusion" * (i < 10) for i in range(20)} | {
+        i: f"T\n{story.format(0).strip()}\n{i} views\nShare this" for i in range(20, 30)}
+
+
 @pytest.mark.parametrize("page, text", [
     ('<html class="no-footer"><body class="has-sidebar fixed-header"><div class="sidebar">no</div><p>a</body></html>', ["a"]),
     ('<body class="has-sidebar"><article class="post comments-open"><p>a<div class="comments">no</div></article></body>', ["a"]),
