@@ -45,3 +45,20 @@ def test_kernel_features_are_one_matrix_product(spark):
         expected = np.sqrt(2 / 5) * np.cos(np.array(fourier.weights) @ row.features.toArray() + fourier.offsets)
         assert np.allclose(row.z.toArray(), expected)
     assert "lambdafunction" not in mapped._jdf.queryExecution().toString()
+
+
+def test_kernel_regressions_of_all_folds_equal_single_fits(spark):
+    data = _labelled(spark)
+    rows = data.collect()
+    x, y, folds = np.array([row.features for row in rows]), np.array([row.label for row in rows]), np.array([row.fold for row in rows])
+    learner = L.KernelLearner(gamma=0.3, C=2.0, dim=8, seed=1, task="regression")
+    drawn = L.FourierMap.draw(2, 8, 0.3, 1)
+    for fold, model in enumerate(learner.fit_folds(data, "fold", 3)):
+        own = folds != fold
+        z = np.sqrt(2 / 8) * np.cos((x - x[own].mean(0)) / x[own].std(0, ddof=1) @ np.array(drawn.weights).T + drawn.offsets)
+        centred, label = z[own] - z[own].mean(0), y[own] - y[own].mean()
+        w = np.linalg.solve(centred.T @ centred + np.eye(8) / (2.0 * label.std()), centred.T @ label)
+        expected = (z - z[own].mean(0)) @ w + y[own].mean()
+        single = learner.fit(data.where(data.fold != fold))
+        for one in (model, single):
+            assert np.allclose([row.prediction for row in one.transform(data).collect()], expected)
