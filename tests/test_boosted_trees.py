@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.operators import boosted_trees as B
 from foldwise.operators import learners as L
@@ -62,3 +63,14 @@ def test_boosting_by_weights_learns_and_all_folds_share_their_jobs(spark, data):
         assert len(tracker.getJobIdsForGroup(f"trees-{learner!r}")) <= 2 * most
         right = sum(((model.scores(x) > 0.5) == y)[np.arange(400) % 4 == fold].sum() for fold, model in enumerate(models))
         assert right > 340
+
+
+def test_rows_are_predicted_by_the_model_of_their_fold_in_one_pass(spark, data):
+    table, _, _ = data
+    models = B.GradientBoosting(3, 2).fit_folds(table, "fold", 4)
+    asked = table.unionByName(table.limit(5).withColumn("fold", F.lit(None).cast("int")))
+    found = {row.id: row.probability[1] for row in B.predict_held_out(models, asked, "fold").collect()}
+    expected = {row.id: row.probability[1] for i, model in enumerate(models) for row in model.transform(table.where(table.fold == i)).collect()}
+    assert found == expected and len(found) == 400
+    result = L.cross_fit(asked, ["id", "label", "fold"], "label", lambda: B.GradientBoosting(3, 2), 4, L.classifier_output, models=models)
+    assert {row.id: row.prob for row in result.oof.collect()} == expected and result.oof.count() == 400
