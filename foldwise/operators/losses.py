@@ -22,13 +22,14 @@ def lovasz_softmax(labels: np.ndarray, probs: np.ndarray) -> float:
     losses = []
     for c in np.unique(labels):
         own = labels == c
-        errors = np.where(own, 1 - probs[c], probs[c])
-        order = np.argsort(-errors)
-        # From the greatest error down: pixels of the class and others so far.
-        mine = own[order].cumsum()
-        others = np.arange(1, len(order) + 1) - mine
-        jaccard = 1 - (mine[-1] - mine) / (mine[-1] + others)
-        losses.append(errors[order] @ np.diff(jaccard, prepend=0))
+        # Negative errors, so that sorting puts the greatest error first. Other pixels after the last one of the class add nothing.
+        mine, others = np.sort(probs[c][own] - 1), -probs[c][~own]
+        others = np.sort(others[others < mine[-1]])
+        # For each pixel of the class, the others before it; for each other pixel, those of the class after it.
+        before = np.searchsorted(others, mine)
+        after = len(mine) - np.bincount(before, minlength=len(others) + 1)[:-1].cumsum()
+        union = len(mine) + np.arange(len(others) + 1)
+        losses.append(-(mine / union[before]).sum() - others @ (after / (union[:-1] * union[1:])))
     return float(np.mean(losses)) if losses else 0.0
 
 

@@ -44,6 +44,16 @@ def test_losses_follow_their_definitions(spark):
         assert tuple(found[name])[1:] == pytest.approx((kept.sum(), entropy, surface, entropy + surface / 2))
 
 
+@pytest.mark.parametrize("digits", [0, 1, 9])
+def test_surface_loss_with_equal_and_extreme_errors(digits):
+    random = np.random.default_rng(digits)
+    for size in (1, 2, 7, 80):
+        labels = np.unique(random.integers(0, 4, size), return_inverse=True)[1]
+        probs = random.random((4, size)).round(digits)
+        assert losses.lovasz_softmax(labels, probs) == pytest.approx(lovasz(labels, probs))
+    assert losses.lovasz_softmax(np.zeros(0, int), np.zeros((4, 0))) == 0
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
 def test_holdout_scores_add_up_to_the_whole_sweep(spark, data_root, size):
     whole = {row.i: row for row in salt.salt_threshold_sweep(spark, f"{data_root}/{size}").collect()}
