@@ -194,6 +194,19 @@ def test_stored_class_masks_equal_resized_ones(spark, tiny):
         assert (row.height, row.width, row.area, row.rle_mask) == (256, 192, small.sum(), rle_numpy(small))
 
 
+def test_annotations_are_checked_on_texts_split_few_times(spark):
+    # made-up texts, most of them damaged on purpose
+    texts = {"1 2 5 1": None, " 1  2 ": None, "1 2\n": None, None: "format", "": "format", "  ": "format", "1 2 4": "format", "1 x": "format", "0 2": "format",
+             "1 99999999999999999999": "format", "5 1 1 2": "order", "5 1 5 1": "order", "5 9 1 2": "order", "1 2 5 9": "bounds"}
+    df = spark.createDataFrame([(text, 3, 2, "4_7", want) for text, want in texts.items()] + [
+        ("1 2", 3, 2, "46", "class"), ("1 2", 3, 2, None, "class"), ("1 99", 3, 2, "46", "bounds"), ("1 99", None, 2, "4", None), ("1 99", None, 2, "x", "class")],
+        "text string, height int, width int, class_id string, want string")
+    found = df.withColumn("reason", fashion.validity_reason(*map(F.col, ("text", "height", "width", "class_id"))))
+    assert [(row.text, row.reason) for row in found.collect()] == [(row.text, row.want) for row in df.collect()]
+    valid = found.where("reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < valid.count("split(") <= 4
+
+
 def test_runs_of_an_image_travel_in_few_rows(spark):
     runs = spark.range(0, 9000, 1, 3).selectExpr("id div 4500 image", "id % 4500 * 3 + 1 start", "2L length", "1 label")
     packed = M.pack_runs(runs, ["image"], "label").collect()
