fashion_class_masks_store: build the small masks in one pass

Symptom: storing small garment masks joined and resized the runs of all images several times over.
Evidence: the plan held 26 exchanges, 5 sort-merge joins and 5 groupings of runs in Python, since the mask texts, their areas and the list of masks each took the runs anew.
Fix: take area and text from one grouping, and the list of masks from the valid annotations, each of which marks at least one pixel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1554 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 204 -> 136 MB; at 6 GB of input CPU 7080 -> 5359 s, shuffle 4.81 -> 4.67 GB, spill 1.32 -> 1.08 GB, read 2.90 -> 2.90 GB, longest task 175 -> 160 s, peak JVM execution memory of a task 1579 -> 907 MB; with hot keys, at 1 GB of input CPU 1589 -> 1015 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 173 -> 135 MB.

@@ -449,8 +449,8 @@ def resize_column_runs(runs: DataFrame, src_h: Column, src_w: Column, height: Co
                       (F.col("__hi") - F.col("__lo") + 1).alias("length"))
 
 
-def runs_to_text(runs: DataFrame, keys: Sequence[str], out: str = "encoded_pixels") -> DataFrame:
-    """One run-length text per key from its (start, length) rows, ascending by start."""
+def runs_to_text(runs: DataFrame, keys: Sequence[str], out: str = "encoded_pixels", *others: Column) -> DataFrame:
+    """One run-length text per key from its (start, length) rows, ascending by start; ``others`` are more aggregates of a key's runs."""
     pairs = F.sort_array(F.collect_list(F.struct("start", "length")))
     text = F.array_join(F.transform(pairs, lambda r: F.concat_ws(" ", r["start"].cast("string"), r["length"].cast("string"))), " ")
-    return runs.groupBy(*keys).agg(text.alias(out))
+    return runs.groupBy(*keys).agg(text.alias(out), *others)

@@ -207,6 +207,16 @@ def test_annotations_are_checked_on_texts_split_few_times(spark):
     assert 0 < valid.count("split(") <= 4
 
 
+def test_class_masks_are_stored_in_one_pass_and_keep_lost_ones(spark, tmp_path, monkeypatch):
+    rows = [("a", "1 600 601 300", 600, 400, "3"), ("a", "2 1", 600, 400, "3_1"), ("a", "2 1", 600, 400, "3_1"), (None, "1 9", 600, 400, "5"), ("b", "1 x", 600, 400, "5")]
+    spark.createDataFrame(rows, "image_id string, encoded_pixels string, height int, width int, class_id string").write.parquet(f"{tmp_path}/fashion_annotations.parquet")
+    plans, store = [], fashion.stored_by_class
+    monkeypatch.setattr(fashion, "stored_by_class", lambda spark, table, name: plans.append(table._jdf.queryExecution().optimizedPlan().toString()) or store(spark, table, name))
+    found = sorted(map(tuple, fashion.fashion_class_masks_store(spark, str(tmp_path)).collect()))
+    assert found == [("a", "3", 256, 192, 256, "1 256"), ("a", "3_1", 256, 192, 0, "")]
+    assert plans[0].count("FlatMapGroupsInArrow") == 2  # runs joined at full size and at stored size
+
+
 def test_runs_of_an_image_travel_in_few_rows(spark):
     runs = spark.range(0, 9000, 1, 3).selectExpr("id div 4500 image", "id % 4500 * 3 + 1 start", "2L length", "1 label")
     packed = M.pack_runs(runs, ["image"], "label").collect()
