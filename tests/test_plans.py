@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from foldwise.operators import aggregate as agg
 from foldwise.plans import credit, credit_mart
 
 
@@ -25,3 +26,11 @@ def test_rollups_combine_map_side(spark, tiny):
 def test_feature_mart_runs_without_python(spark, tiny):
     plan = _plan(credit_mart.credit_feature_mart(spark, tiny))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_partial_statistics_hold_each_sum_and_count_once(spark):
+    rows = [(1, 2.0), (1, None), (1, 4.0), (2, None), (None, 5.0), (3, -0.0)]
+    found = agg.agg_numeric(spark.createDataFrame(rows, "k int, x double"), "k", "p")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3.0, 4.0, 2.0, 6.0), (2, 0, None, None, None, 0.0), (3, 1, 0.0, 0.0, 0.0, 0.0)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"partial_\w+\(", plan)) == 4
